@@ -1,10 +1,10 @@
 """Time parsing and formatting that does not depend on the session time zone.
 
-Feed times arrive as text in mixed formats.  Instead of ``to_timestamp`` (which reads
-wall-clock text in the session zone and is lenient in places) each accepted form is
-matched by a strict regular expression, the calendar date is validated with
-``try_to_date``, and the instant is assembled as microseconds since the epoch.  The
-result is the same whatever ``spark.sql.session.timeZone`` says.
+Feed times arrive as text in mixed formats.  Each accepted form is first matched by
+a strict regular expression, then parsed by ``try_to_timestamp`` with a pattern that
+includes the zone ('Z', a numeric offset, or GMT), so the instant never depends on
+``spark.sql.session.timeZone``.  Spark's parser resolves dates strictly, so an
+impossible date such as 30 February gives NULL.
 """
 
 from __future__ import annotations
@@ -15,65 +15,32 @@ from pyspark.sql import functions as F
 from venturelens.functions.text import strip_outer
 
 # ISO-8601: date 'T' time, optional 1-9 digit fraction, then 'Z' or +HH:mm / -HH:mm.
-ISO_8601 = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-            r"(?:\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})\z")
+ISO_8601 = (r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+            r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z")
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 # RFC 1123 as news feeds send it, always in GMT, with English day and month names.
-RFC_1123 = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([0-9]{2}) "
-            r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{4}) "
-            r"([0-9]{2}):([0-9]{2}):([0-9]{2}) GMT\z")
-MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+RFC_1123 = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), [0-9]{2} "
+            r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (?!0000)[0-9]{4} "
+            r"[0-9]{2}:[0-9]{2}:[0-9]{2} GMT\z")
+# The day name is dropped before parsing: it is checked by the pattern above but
+# not against the date.
+RFC_PATTERN = "dd MMM yyyy HH:mm:ss z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _group(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx)
-
-
-def _assemble(year: Column, month: Column, day: Column, hour: Column, minute: Column,
-              second: Column, frac_micros: Column, offset_minutes: Column) -> Column:
-    """Instant from validated parts, or NULL when any part is out of range."""
-    y, mo, d = year.try_cast("int"), month.try_cast("int"), day.try_cast("int")
-    h, mi, s = hour.try_cast("long"), minute.try_cast("long"), second.try_cast("long")
-    date = F.try_to_date(F.format_string("%04d-%02d-%02d", y, mo, d), "yyyy-MM-dd")
-    micros = (F.unix_date(date).cast("long") * F.lit(_MICROS_PER_DAY)
-              + ((h * 60 + mi) * 60 + s) * F.lit(1_000_000)
-              + frac_micros - offset_minutes * F.lit(60_000_000))
-    valid = (y >= 1) & date.isNotNull() & (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(valid, F.timestamp_micros(micros))
-
-
 def parse_iso_instant(col: Column) -> Column:
     """ISO-8601 text with 'Z' or a numeric offset as an instant; NULL if unreadable.
 
     Fractions beyond microseconds are truncated.  The text is not stripped.
     """
-    p = ISO_8601
-    frac = _group(col, p, 7)
-    frac_micros = F.when(frac == "", F.lit(0)).otherwise(
-        F.substring(F.rpad(frac, 9, "0"), 1, 6).try_cast("long"))
-    zone = _group(col, p, 8)
-    off_h = F.substring(zone, 2, 2).try_cast("int")
-    off_m = F.substring(zone, 5, 2).try_cast("int")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = F.when(zone == "Z", F.lit(0)).otherwise(sign * (off_h * 60 + off_m))
-    offset_ok = (zone == "Z") | ((off_h <= 23) & (off_m <= 59))
-    ts = _assemble(_group(col, p, 1), _group(col, p, 2), _group(col, p, 3), _group(col, p, 4),
-                   _group(col, p, 5), _group(col, p, 6), frac_micros, offset.cast("long"))
-    return F.when(col.rlike(p) & offset_ok, ts)
+    return F.when(col.rlike(ISO_8601), F.try_to_timestamp(col, F.lit(ISO_PATTERN)))
 
 
 def parse_rfc1123_instant(col: Column) -> Column:
-    """RFC 1123 text ('Tue, 02 Jan 2024 10:00:00 GMT') as an instant; NULL if unreadable.
-
-    The day name must be an English abbreviation but is not checked against the date.
-    """
-    p = RFC_1123
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), _group(col, p, 3))
-    ts = _assemble(_group(col, p, 4), month, _group(col, p, 2), _group(col, p, 5),
-                   _group(col, p, 6), _group(col, p, 7), F.lit(0).cast("long"),
-                   F.lit(0).cast("long"))
-    return F.when(col.rlike(p), ts)
+    """RFC 1123 text ('Tue, 02 Jan 2024 10:00:00 GMT') as an instant; NULL if unreadable."""
+    return F.when(col.rlike(RFC_1123),
+                  F.try_to_timestamp(F.substring(col, 6, 1000), F.lit(RFC_PATTERN)))
 
 
 def publication_time(col: Column) -> Column:
@@ -88,7 +55,7 @@ def publication_time(col: Column) -> Column:
     status = (F.when(text.isNull() | (text == ""), F.lit("missing"))
               .when(ts.isNull(), F.lit("invalid"))
               .otherwise(F.lit("ok")))
-    return F.struct(F.when(status == "ok", ts).alias("published_ts"), status.alias("status"))
+    return F.struct(ts.alias("published_ts"), status.alias("status"))
 
 
 def utc_date(ts: Column) -> Column:
