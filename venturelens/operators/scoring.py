@@ -65,36 +65,59 @@ def sentiment_label(score: Column) -> Column:
             .when(s.isNotNull(), F.lit("neutral")))
 
 
-def _word_context(title: Column, rules: ScoringRules) -> Column:
-    """Array with one struct per word: its lower form and the multipliers around it."""
-    toks = words(title)
-    lower = F.transform(toks, lambda t: F.lower(t))
-    but_at = F.array_position(lower, rules.contrast)  # 1-based; 0 when absent
-    mixed_case = title.rlike(r"\p{Ll}")
-
-    def is_negator(w: Column) -> Column:
-        return F.coalesce(w.isin(list(rules.negators)) | w.endswith(rules.negator_suffix),
-                          F.lit(False))
-
-    def context(tok: Column, i: Column) -> Column:
-        boost = F.lit(0.0)
-        negs = F.lit(0)
-        for d, factor in enumerate(rules.distance_factors, start=1):
-            prev = F.get(lower, i - d)
-            step = (F.when(prev.isin(list(rules.boosters)), F.lit(factor))
-                    .when(prev.isin(list(rules.dampeners)), F.lit(-factor))
-                    .otherwise(F.lit(0.0)))
-            boost = boost + step
-            negs = negs + F.when(is_negator(prev), F.lit(1)).otherwise(F.lit(0))
-        caps = tok.rlike("[A-Za-z]") & ~tok.rlike("[a-z]") & mixed_case
+def _shifted(arr: Column, by: int, fill: Column) -> Column:
+    """``arr`` moved ``by`` places to the right, the first places holding ``fill``."""
+    n = F.size(arr)
+    pad = F.array_repeat(fill, by)
+    return F.slice(F.concat(pad, arr), 1, n)
+
+
+def _word_context(titles: DataFrame, title_col: str, rules: ScoringRules) -> DataFrame:
+    """Add ``_ctx``: one struct per word with its lower form and the multipliers around it.
+
+    The context of word i (the three words before it, its side of "but") comes from
+    copies of the per-word flag arrays shifted by 1, 2 and 3 places and zipped
+    together, so building it is linear in the number of words.  The word arrays are
+    computed in their own projections so each is evaluated once per title.
+    """
+    title = F.col(title_col)
+    step = titles.withColumn("_toks", words(title)) \
+        .withColumn("_mixed", title.rlike(r"\p{Ll}"))
+    step = step.withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
+    step = step.withColumn("_boost", F.transform("_low", lambda w: F.when(
+        w.isin(list(rules.boosters)), F.lit(1.0)).when(w.isin(list(rules.dampeners)), F.lit(-1.0))
+        .otherwise(F.lit(0.0)))) \
+        .withColumn("_neg", F.transform("_low", lambda w: F.when(
+            w.isin(list(rules.negators)) | w.endswith(rules.negator_suffix), F.lit(1)).otherwise(F.lit(0)))) \
+        .withColumn("_but", F.array_position("_low", rules.contrast))  # 1-based; 0 when absent
+    n = F.size("_toks")
+    zipped = F.arrays_zip(
+        F.col("_toks").alias("tok"), F.col("_low").alias("word"),
+        _shifted(F.col("_boost"), 1, F.lit(0.0)).alias("b1"),
+        _shifted(F.col("_boost"), 2, F.lit(0.0)).alias("b2"),
+        _shifted(F.col("_boost"), 3, F.lit(0.0)).alias("b3"),
+        _shifted(F.col("_neg"), 1, F.lit(0)).alias("n1"),
+        _shifted(F.col("_neg"), 2, F.lit(0)).alias("n2"),
+        _shifted(F.col("_neg"), 3, F.lit(0)).alias("n3"),
+        F.array_repeat(F.col("_but"), n).alias("but"),
+        F.array_repeat(F.col("_mixed"), n).alias("mixed"))
+    f1, f2, f3 = rules.distance_factors
+
+    def context(z: Column, i: Column) -> Column:
+        boost = z["b1"] * F.lit(f1) + z["b2"] * F.lit(f2) + z["b3"] * F.lit(f3)
+        negs = z["n1"] + z["n2"] + z["n3"]
+        tok = z["tok"]
+        caps = tok.rlike("[A-Za-z]") & ~tok.rlike("[a-z]") & z["mixed"]
+        but_at = z["but"]
         side = (F.when(but_at == 0, F.lit(1.0))
                 .when(i + 1 < but_at, F.lit(rules.before_contrast))
                 .when(i + 1 > but_at, F.lit(rules.after_contrast))
                 .otherwise(F.lit(1.0)))
-        return F.struct(F.lower(tok).alias("word"), caps.alias("caps"), boost.alias("boost"),
+        return F.struct(z["word"].alias("word"), caps.alias("caps"), boost.alias("boost"),
                         negs.alias("negs"), side.alias("side"))
 
-    return F.transform(toks, context)
+    return step.withColumn("_ctx", F.transform(zipped, context)) \
+        .drop("_toks", "_mixed", "_low", "_boost", "_neg", "_but")
 
 
 def _contribution(valence: Column, ctx: Column, rules: ScoringRules) -> Column:
@@ -120,9 +143,8 @@ def score_titles(titles: DataFrame, lexicon: DataFrame, title_col: str = "title"
     title = F.col(title_col)
     bangs = F.least(F.coalesce(F.length(title) - F.length(F.replace(title, F.lit("!"), F.lit(""))),
                                F.lit(0)), F.lit(rules.max_exclamations))
-    exploded = titles.select(
-        title.alias("_title"), bangs.alias("_bangs"),
-        F.explode_outer(_word_context(title, rules)).alias("_ctx"))
+    exploded = _word_context(titles.select(title), title_col, rules).select(
+        title.alias("_title"), bangs.alias("_bangs"), F.explode_outer("_ctx").alias("_ctx"))
     hits = exploded.join(lex, F.col("_ctx")["word"] == F.col("_token"), "left")
     summed = hits.groupBy("_title").agg(
         F.sum(F.when(F.col("_valence").isNotNull(),

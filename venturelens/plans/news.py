@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venturelens.operators import companies as co
 from venturelens.operators import headlines as hl
 from venturelens.operators import news_sentiment as ns
+from venturelens.operators import similarity as sim
 from venturelens.session import run_folder
 from venturelens.sources.sinks import overwrite_parquet
 from venturelens.sources.tables import read_table
@@ -132,3 +134,24 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent title words missing from the lexicon."""
     return ns.unmatched_terms(_raw(spark, data_dir), _lexicon(spark, data_dir))
+
+
+def company_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed headlines naming a funded company."""
+    return co.company_mentions(_raw(spark, data_dir), read_table(spark, data_dir, "startup_funding"))
+
+
+def company_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions, mean sentiment and funding per company named in the news."""
+    return co.company_news_sentiment(_raw(spark, data_dir), read_table(spark, data_dir, "startup_funding"),
+                                     _lexicon(spark, data_dir))
+
+
+def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different titles that are near copies by word-set similarity."""
+    return sim.near_duplicate_titles(_raw(spark, data_dir))
+
+
+def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles grouped into stories of connected near copies."""
+    return sim.story_clusters(_raw(spark, data_dir))
