@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -36,7 +37,11 @@ def _norm(v):
     if v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo is not None else v
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
+    if isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
     return v
 
 
