@@ -47,30 +47,36 @@ def title_nodes(raw: DataFrame) -> DataFrame:
 
 
 def near_duplicate_titles(raw: DataFrame, threshold: float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
-    """Every pair of different normal forms ``title_a < title_b`` with similarity >= threshold."""
+    """Every pair of different normal forms ``title_a < title_b`` with similarity >= threshold.
+
+    A pair sharing several prefix words is produced by each of them; it is kept only
+    where the join word is the pair's first shared prefix word, so no shuffle is
+    needed to remove repeats.
+    """
     t = _fraction(threshold)
     num, den = t.numerator, t.denominator
-    nodes = title_nodes(raw).withColumn("n", F.size("words"))
+    per_word = title_nodes(raw).select("title", F.explode("words").alias("word"))
     # Document frequency of each word over the nodes orders words from rare to common.
-    per_word = nodes.select("title", F.explode("words").alias("word"))
     freq = per_word.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = per_word.join(freq, "word").groupBy("title").agg(
+    ordered = per_word.join(freq, "word").groupBy("title").agg(
         F.array_sort(F.collect_list(F.struct("df", "word"))).alias("_order"))
-    keep = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
-    prefixed = nodes.join(ranked, "title").select(
-        "title", "words", "n", F.explode(F.slice("_order", 1, keep.cast("int"))).alias("_p")) \
-        .select("title", "words", "n", F.col("_p.word").alias("_key"))
+    n = F.size("_order")
+    keep = (n - F.floor((n * num + (den - 1)) / den) + 1).cast("int")
+    sets = ordered.select("title", n.alias("n"),
+                          F.transform("_order", lambda x: x["word"]).alias("words"),
+                          F.transform(F.slice("_order", 1, keep), lambda x: x["word"]).alias("prefix"))
+    prefixed = sets.select("title", "n", "words", "prefix", F.explode("prefix").alias("key"))
     a = prefixed.select(*[F.col(c).alias(f"a_{c}") for c in prefixed.columns])
     b = prefixed.select(*[F.col(c).alias(f"b_{c}") for c in prefixed.columns])
     size_ok = (F.col("a_n") * den >= F.col("b_n") * num) & (F.col("b_n") * den >= F.col("a_n") * num)
-    pairs = a.join(b, (F.col("a__key") == F.col("b__key")) & (F.col("a_title") < F.col("b_title")) & size_ok) \
-        .select(F.col("a_title").alias("title_a"), F.col("b_title").alias("title_b"),
-                F.col("a_words").alias("_wa"), F.col("b_words").alias("_wb")) \
-        .dropDuplicates(["title_a", "title_b"])
-    inter = F.size(F.array_intersect("_wa", "_wb"))
-    union = F.size(F.array_union("_wa", "_wb"))
-    return pairs.filter(inter * den >= union * num) \
-        .select("title_a", "title_b", (inter.cast("double") / union.cast("double")).alias("similarity"))
+    first_shared = F.array_intersect("a_prefix", "b_prefix")[0] == F.col("a_key")
+    pairs = a.join(b, (F.col("a_key") == F.col("b_key")) & (F.col("a_title") < F.col("b_title")) & size_ok) \
+        .filter(first_shared)
+    inter = F.size(F.array_intersect("a_words", "b_words"))
+    union = F.size(F.array_union("a_words", "b_words"))
+    return pairs.filter(inter * den >= union * num).select(
+        F.col("a_title").alias("title_a"), F.col("b_title").alias("title_b"),
+        (inter.cast("double") / union.cast("double")).alias("similarity"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:

@@ -20,7 +20,7 @@ from venturelens.operators import reports as rep
 from venturelens.operators.common import distinct_rows
 from venturelens.session import run_folder
 from venturelens.sources.payloads import decode_headline_files, headline_file_rows
-from venturelens.sources.sinks import overwrite_parquet, replace_partitions
+from venturelens.sources.sinks import merge_by_key, overwrite_parquet, replace_partitions
 from venturelens.sources.tables import read_table
 
 HEADLINE_JSON_SCHEMA = ("pos INT, title STRING, description STRING, sector STRING, published_at STRING, "
@@ -118,19 +118,23 @@ def news_cycle(spark: SparkSession, data_dir: str, run_time: datetime = en.DEFAU
 
 
 def upsert_scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge scored runs into a table partitioned by run; a re-landed run replaces its rows."""
+    """Merge scored runs into a table keyed by run; a re-landed run replaces its rows."""
     folder = run_folder(spark, "upsert_scored_batches", data_dir)
     return merge_scored_runs(spark, read_table(spark, data_dir, "raw_headlines"),
                              read_table(spark, data_dir, "lexicon"), f"{folder}/scored")
 
 
-def merge_scored_runs(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, path: str) -> DataFrame:
-    """Score the distinct rows of ``raw`` and replace their runs' partitions at ``path``."""
+def merge_scored_runs(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, path: str,
+                      buckets: int = 64) -> DataFrame:
+    """Score the distinct rows of ``raw`` and merge them into the table at ``path`` by run.
+
+    See :func:`venturelens.sources.sinks.merge_by_key`: every run in ``raw`` replaces
+    all earlier rows of that run, and merging the same runs again changes nothing.
+    """
     rows = distinct_rows(raw.select("batch_id", "pos", "title"))
-    scored = en.enrich(rows, lexicon, run_time=None)
-    replace_partitions(scored.select("batch_id", "pos", *en.SCORED_COLUMNS), path, ["batch_id"])
-    back = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
-    return back.select("batch_id", "pos", *en.SCORED_COLUMNS)
+    scored = en.enrich(rows, lexicon, run_time=None).select("batch_id", "pos", *en.SCORED_COLUMNS)
+    merged = merge_by_key(scored, path, "batch_id", buckets)
+    return merged.select("batch_id", "pos", *en.SCORED_COLUMNS)
 
 
 def load_funding_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import os
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venturelens.session import cut_lineage
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -29,3 +34,37 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
     data = df.repartition(*cols) if one_file_per_partition else df
     (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).format(fmt).save(path))
+
+
+def merge_by_key(updates: DataFrame, path: str, key: str, buckets: int = 64) -> DataFrame:
+    """Merge ``updates`` into the Parquet table at ``path``, replacing every ``key`` they hold.
+
+    The table is partitioned into ``buckets`` hash buckets of ``key``.  A merge reads
+    only the buckets the updates touch, keeps their rows whose key is not being
+    replaced, adds the updates and rewrites just those buckets (dynamic partition
+    overwrite).  The merged buckets are checkpointed before the write, because they
+    are read from the same place they are written to.  Merging the same updates
+    again gives the same table.  Returns the table read back.
+    """
+    spark = updates.sparkSession
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("_bucket")
+    fresh = updates.withColumn("_bucket", bucket)
+    exists = os.path.exists(path) if "://" not in path else _table_exists(spark, path)
+    if exists:
+        current = spark.read.parquet(path)
+        touched = fresh.select("_bucket").distinct()
+        kept = current.join(F.broadcast(touched), "_bucket", "left_semi") \
+            .join(fresh.select(key).distinct(), key, "left_anti")
+        merged = cut_lineage(kept.unionByName(fresh.select(*kept.columns)))
+    else:
+        merged = fresh
+    replace_partitions(merged, path, ["_bucket"])
+    return spark.read.parquet(path).drop("_bucket")
+
+
+def _table_exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
