@@ -12,13 +12,17 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def distinct_rows(df: DataFrame, keys: Sequence[str] = ("batch_id", "pos")) -> DataFrame:
-    """One row per key.
+    """One row per key, for tables where rows with equal ``keys`` are identical copies.
 
-    Used where rows with equal keys are known to be identical copies (a run landed
-    twice), so which copy survives does not matter.  Spark plans it as a hash
-    aggregate with a map-side partial step, so copies are merged before the shuffle.
+    A run landed twice repeats its rows exactly, so removing exact duplicates of the
+    projected columns keeps one row per key.  ``distinct`` is planned as a hash
+    aggregate with a map-side partial step, so copies merge before the shuffle and
+    no sort is needed.  Project to the columns you need before calling it.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the projection")
+    return df.distinct()
 
 
 def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

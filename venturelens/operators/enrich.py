@@ -27,7 +27,8 @@ def run_stamp(run_time: datetime | None) -> Column:
 def enrich(rows: DataFrame, lexicon: DataFrame, run_time: datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
     """Add score, label, fine sector (replacing any sector) and the run stamp to every row.
 
-    One output row per input row; a NULL title scores 0.0, neutral, sector 'other'.
+    ``rows`` holds distinct rows (for example one per run and position).  One output
+    row per input row; a NULL title scores 0.0, neutral, sector 'other'.
     """
     base = rows.drop("sector", "ingested_at", "sentiment_score", "sentiment_label")
     scored = attach_scores(base, lexicon)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from venturelens.functions.sectors import broad_sector
 from venturelens.functions.text import lower_words
-from venturelens.functions.times import publication_time, utc_date
+from venturelens.functions.times import parse_iso_instant, publication_time, utc_date
 from venturelens.operators.common import (bounded_broadcast, distinct_rows, index_label,
                                           net_index)
-from venturelens.operators.headlines import source_name, with_run_time
+from venturelens.operators.headlines import source_name
 from venturelens.operators.scoring import attach_scores, distinct_title_scores
 
 
@@ -24,8 +24,13 @@ def headline_sentiment_scores(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     return distinct_title_scores(raw.select("title"), lexicon)
 
 
-def scored_rows(raw: DataFrame, lexicon: DataFrame, *columns: str) -> DataFrame:
-    """Distinct landed rows with their title's score and label."""
+def scored_rows(raw: DataFrame, lexicon: DataFrame, *columns) -> DataFrame:
+    """Distinct landed rows with their title's score and label.
+
+    ``columns`` (names or expressions over ``raw``) are evaluated before the distinct
+    step, so wide inputs such as descriptions are reduced to small derived values
+    on the map side and never travel with the scored words.
+    """
     rows = distinct_rows(raw.select("batch_id", "pos", "title", *columns))
     return attach_scores(rows, lexicon)
 
@@ -55,7 +60,8 @@ def rolling_sentiment_index(raw: DataFrame, lexicon: DataFrame, days: int = 7) -
     summed there, which is a distributed aggregate rather than a sorted window.
     Days without rows still get a row (index 0.0).
     """
-    rows = with_run_time(scored_rows(raw, lexicon, "ingested_at")).filter(F.col("run_day").isNotNull())
+    rows = scored_rows(raw, lexicon, utc_date(parse_iso_instant(F.col("ingested_at"))).alias("run_day")) \
+        .filter(F.col("run_day").isNotNull())
     per_day = rows.groupBy(F.unix_date("run_day").alias("_d")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("sentiment_label") == "positive").alias("_p"),
@@ -76,8 +82,8 @@ def rolling_sentiment_index(raw: DataFrame, lexicon: DataFrame, days: int = 7) -
 
 def sentiment_by_source(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Headlines, mean score and index per publisher."""
-    rows = scored_rows(raw, lexicon, "source")
-    agg = rows.groupBy(source_name().alias("source")).agg(
+    rows = scored_rows(raw, lexicon, source_name().alias("source"))
+    agg = rows.groupBy("source").agg(
         *_index_aggs(), F.avg(F.col("sentiment_score").cast("double")).alias("mean_score"))
     return agg.select("source", "headlines", "mean_score",
                       net_index(F.col("positive"), F.col("negative"), F.col("headlines")).alias("isi"))
@@ -85,13 +91,11 @@ def sentiment_by_source(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def daily_sector_sentiment(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Headlines, mean score and index per UTC publication day and broad sector."""
-    rows = scored_rows(raw, lexicon, "description", "published_at")
     parsed = publication_time(F.col("published_at"))
-    tagged = rows.select(
-        F.when(parsed["status"] == "ok", utc_date(parsed["published_ts"])).alias("day"),
-        broad_sector(F.col("title"), F.col("description")).alias("broad_sector"),
-        "sentiment_score", "sentiment_label").filter(F.col("day").isNotNull())
-    agg = tagged.groupBy("day", "broad_sector").agg(
+    rows = scored_rows(raw, lexicon,
+                       F.when(parsed["status"] == "ok", utc_date(parsed["published_ts"])).alias("day"),
+                       broad_sector(F.col("title"), F.col("description")).alias("broad_sector"))
+    agg = rows.filter(F.col("day").isNotNull()).groupBy("day", "broad_sector").agg(
         *_index_aggs(), F.avg(F.col("sentiment_score").cast("double")).alias("mean_score"))
     return agg.select("day", "broad_sector", "headlines", "mean_score",
                       net_index(F.col("positive"), F.col("negative"), F.col("headlines")).alias("isi"))

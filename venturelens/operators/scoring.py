@@ -131,22 +131,26 @@ def _contribution(valence: Column, ctx: Column, rules: ScoringRules) -> Column:
 
 
 def score_titles(titles: DataFrame, lexicon: DataFrame, title_col: str = "title",
-                 rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """Score every row of ``titles`` (one row per distinct title).
-
-    Returns ``title_col, sentiment_score FLOAT, sentiment_label``.  NULL, empty and
-    white-space titles score 0.0.  The caller makes titles distinct, usually with the
-    shuffle it needs anyway; the scorer adds one aggregation keyed by title.
+                 rules: ScoringRules = DEFAULT_RULES, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """Score every row of ``titles``, one output row per distinct ``keys``.
+
+    ``keys`` (default: the title column) must identify rows.  Returns the keys with
+    ``sentiment_score FLOAT`` and ``sentiment_label``; NULL, empty and white-space
+    titles score 0.0.  Tokens are exploded, joined to the broadcast lexicon and
+    summed per key; when the input is already hash-partitioned by the keys (after
+    the distinct step that produced it), no further shuffle is planned.
     """
+    keys = tuple(keys) if keys else (title_col,)
     lex = bounded_broadcast(
         lexicon.select(F.col("token").alias("_token"), F.col("valence").cast("double").alias("_valence")))
     title = F.col(title_col)
     bangs = F.least(F.coalesce(F.length(title) - F.length(F.replace(title, F.lit("!"), F.lit(""))),
                                F.lit(0)), F.lit(rules.max_exclamations))
-    exploded = _word_context(titles.select(title), title_col, rules).select(
-        title.alias("_title"), bangs.alias("_bangs"), F.explode_outer("_ctx").alias("_ctx"))
+    base = titles.select(*{k: F.col(k) for k in (*keys, title_col)}.values())
+    exploded = _word_context(base, title_col, rules).select(
+        *keys, bangs.alias("_bangs"), F.explode_outer("_ctx").alias("_ctx"))
     hits = exploded.join(lex, F.col("_ctx")["word"] == F.col("_token"), "left")
-    summed = hits.groupBy("_title").agg(
+    summed = hits.groupBy(*keys).agg(
         F.sum(F.when(F.col("_valence").isNotNull(),
                      _contribution(F.col("_valence"), F.col("_ctx"), rules))).alias("_micro"),
         F.count("_valence").alias("_hits"),
@@ -156,7 +160,7 @@ def score_titles(titles: DataFrame, lexicon: DataFrame, title_col: str = "title"
     s = (F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s))
     compound = F.round(s / F.sqrt(s * s + F.lit(rules.alpha)), 4)
     score = F.when(F.col("_hits") > 0, compound).otherwise(F.lit(0.0)).cast("float")
-    return summed.select(F.col("_title").alias(title_col), score.alias("sentiment_score")) \
+    return summed.select(*keys, score.alias("sentiment_score")) \
         .withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
 
 
@@ -169,15 +173,13 @@ def distinct_title_scores(rows: DataFrame, lexicon: DataFrame, title_col: str =
 
 def attach_scores(rows: DataFrame, lexicon: DataFrame, title_col: str = "title",
                   rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``sentiment_score`` and ``sentiment_label`` to every row by its title.
-
-    Each distinct title is scored once and joined back; a NULL title scores 0.0,
-    neutral.  Popular stories repeat hundreds of times, so scoring distinct titles
-    does the tokenising once per story rather than once per landing.
+    """Add ``sentiment_score`` and ``sentiment_label`` to every row of ``rows``.
+
+    ``rows`` must not contain duplicate rows.  Each row is scored from its own title
+    (so equal titles get equal scores) and the token sums are grouped by all of the
+    row's columns.  When ``rows`` comes from a distinct step, its hash partitioning
+    already satisfies that grouping, so scoring adds no shuffle, and a story landed
+    thousands of times never gathers in one partition.  Keep ``rows`` narrow: its
+    columns travel with every word.  A NULL title scores 0.0, neutral.
     """
-    scores = distinct_title_scores(rows, lexicon, title_col, rules) \
-        .withColumnRenamed(title_col, "_scored_title")
-    joined = rows.join(scores, rows[title_col] == scores["_scored_title"], "left").drop("_scored_title")
-    return (joined
-            .withColumn("sentiment_score", F.coalesce(F.col("sentiment_score"), F.lit(0.0).cast("float")))
-            .withColumn("sentiment_label", F.coalesce(F.col("sentiment_label"), F.lit("neutral"))))
+    return score_titles(rows, lexicon, title_col, rules, keys=tuple(rows.columns))
