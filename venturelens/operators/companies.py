@@ -56,23 +56,29 @@ def company_names(funding: DataFrame, min_length: int = MIN_NAME_LENGTH) -> Data
     return funding.select(name.alias("name")).filter(F.length("name") >= min_length).distinct()
 
 
-def company_mentions(raw: DataFrame, funding: DataFrame) -> DataFrame:
-    """(batch_id, pos, name) for every distinct landed headline naming a funded company."""
+def _mentions_with_titles(raw: DataFrame, funding: DataFrame) -> DataFrame:
     names = company_names(funding).withColumn("_key", _name_key(F.col("name")))
     rows = distinct_rows(raw.select("batch_id", "pos", "title")).filter(F.col("title").isNotNull())
-    keyed = rows.select("batch_id", "pos", F.lower("title").alias("_t")) \
+    keyed = rows.select("batch_id", "pos", "title", F.lower("title").alias("_t")) \
         .withColumn("_key", F.explode(_title_keys(F.col("_t"))))
     candidates = keyed.join(bounded_broadcast(names), "_key")
     confirmed = candidates.filter(F.regexp_like(F.col("_t"), whole_word_pattern(F.col("name"))))
-    return confirmed.select("batch_id", "pos", "name")
+    return confirmed.select("batch_id", "pos", "title", "name")
+
+
+def company_mentions(raw: DataFrame, funding: DataFrame) -> DataFrame:
+    """(batch_id, pos, name) for every distinct landed headline naming a funded company."""
+    return _mentions_with_titles(raw, funding).select("batch_id", "pos", "name")
 
 
 def company_news_sentiment(raw: DataFrame, funding: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per mentioned company: mentions, mean headline score and total positive funding."""
-    mentions = company_mentions(raw, funding)
-    rows = distinct_rows(raw.select("batch_id", "pos", "title"))
-    scored = attach_scores(rows, lexicon).select("batch_id", "pos", "sentiment_score")
-    per_name = mentions.join(scored, ["batch_id", "pos"]).groupBy("name").agg(
+    """Per mentioned company: mentions, mean headline score and total positive funding.
+
+    Each mention row carries its title and is scored in place, so no join back to
+    the scored headlines is needed.
+    """
+    scored = attach_scores(_mentions_with_titles(raw, funding), lexicon)
+    per_name = scored.groupBy("name").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.avg(F.col("sentiment_score").cast("double")).alias("mean_score"))
     money = funding.filter(F.col("funding_total_usd") > 0) \

@@ -16,6 +16,7 @@ from venturelens.functions.times import (hours_between, parse_iso_instant, publi
                                          utc_date)
 from venturelens.functions.urls import canonical_url
 from venturelens.operators.common import distinct_rows
+from venturelens.operators.quantiles import exact_group_quantiles
 
 def with_run_time(rows: DataFrame) -> DataFrame:
     """Add ``run_ts`` (ingested_at read as ISO-8601 with offset) and its UTC ``run_day``."""
@@ -123,27 +124,22 @@ def publication_lags(raw: DataFrame) -> DataFrame:
     return out.filter((F.col("_status") == "ok") & F.col("lag_hours").isNotNull()).drop("_status")
 
 
-def publication_lag(raw: DataFrame, late_hours: float = 48.0) -> DataFrame:
+def publication_lag(raw: DataFrame, late_hours: float = 48.0, bin_hours: float = 1 / 60) -> DataFrame:
     """Per publisher: rows, exact median and 90th percentile of lag, late and future shares.
 
-    Lags are first counted per distinct (source, lag) value; the cumulative sums that
-    locate the percentiles run over those counts, so a publisher with many rows
-    contributes one row per distinct lag, not per headline.
+    The percentiles are exact; they are selected from per-minute lag counts first
+    and then from the rows of one minute (see
+    :func:`venturelens.operators.quantiles.exact_group_quantiles`), so a publisher
+    with a large share of all rows is never sorted in a single task.
     """
     lags = publication_lags(raw).select(source_name().alias("source"), "lag_hours")
-    counted = lags.groupBy("source", "lag_hours").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("source").orderBy("lag_hours").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("_n").over(Window.partitionBy("source"))
-    cum = counted.withColumn("_cum", F.sum("_n").over(w)).withColumn("_total", total)
-    agg = cum.groupBy("source").agg(
-        F.max("_total").alias("rows"),
-        F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("lag_hours"))).alias("median_lag"),
-        F.min(F.when(F.col("_cum") * 10 >= F.col("_total") * 9, F.col("lag_hours"))).alias("p90_lag"),
-        F.sum(F.when(F.col("lag_hours") > late_hours, F.col("_n")).otherwise(0)).alias("_late"),
-        F.sum(F.when(F.col("lag_hours") < 0, F.col("_n")).otherwise(0)).alias("_future"))
-    return agg.select("source", F.col("rows").cast("long").alias("rows"), "median_lag", "p90_lag",
-                      (F.col("_late") / F.col("rows")).alias("late_share"),
-                      (F.col("_future") / F.col("rows")).alias("future_share"))
+    shares = lags.groupBy("source").agg(
+        F.avg((F.col("lag_hours") > late_hours).cast("double")).alias("late_share"),
+        F.avg((F.col("lag_hours") < 0).cast("double")).alias("future_share"))
+    quantiles = exact_group_quantiles(lags, "source", "lag_hours", [0.5, 0.9], ["median_lag", "p90_lag"],
+                                      bin_width=bin_hours)
+    return quantiles.join(shares, "source").select(
+        "source", F.col("rows").cast("long").alias("rows"), "median_lag", "p90_lag", "late_share", "future_share")
 
 
 def late_headlines(raw: DataFrame, late_hours: float = 48.0) -> DataFrame:
