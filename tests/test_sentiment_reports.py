@@ -46,3 +46,25 @@ def test_snapshot_without_rollup_rows(spark):
     row = rep.market_snapshot(funding, _scored(spark, 1, 0, 0)).collect()[0]
     assert (row.total_startups, row.sector_count, row.top_sector, row.summary) == (0, 0, None, None)
     assert (row.isi, row.tone, row.headlines) == (100.0, "slightly positive", 1)
+
+
+def test_sector_sentiment_trend_totals(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from venturelens.functions.times import parse_iso_instant
+    from venturelens.operators import funding as fund
+    from venturelens.operators.news_sentiment import batch_sentiment_index, sector_sentiment_trend
+    from venturelens.sources.tables import read_table
+
+    d = os.path.join(data_root, "odd")
+    raw, lexicon = read_table(spark, d, "raw_headlines"), read_table(spark, d, "lexicon")
+    rollup = fund.sector_rollup(fund.funding_by_sector_country(read_table(spark, d, "startup_funding")))
+    trend = sector_sentiment_trend(raw, lexicon, rollup).collect()
+    readable = raw.dropDuplicates(["batch_id", "pos"]).filter(parse_iso_instant(F.col("ingested_at")).isNotNull())
+    assert sum(r.headlines for r in trend) == readable.count()
+    by_batch = batch_sentiment_index(raw.filter(parse_iso_instant(F.col("ingested_at")).isNotNull()), lexicon)
+    assert sum(r.headlines for r in trend) == sum(r.headlines for r in by_batch.collect())
+    funded = {r.sector: r.total_funding for r in rollup.collect()}
+    assert all(r.total_funding == funded.get(r.sector) for r in trend)

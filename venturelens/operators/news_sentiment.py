@@ -130,3 +130,23 @@ def unmatched_terms(raw: DataFrame, lexicon: DataFrame, k: int = 50, min_length:
     top = counts.orderBy(F.desc("titles"), F.asc("word")).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("titles"), F.asc("word"))).cast("int").alias("rank"),
                       "word", "titles")
+
+
+def sector_sentiment_trend(raw: DataFrame, lexicon: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Weekly news sentiment per broad sector next to that sector's funding.
+
+    Landed headlines are scored, tagged with their broad sector and counted per
+    UTC landing week (weeks start on Monday); each row carries the sector's funding
+    roll-up (NULL for sectors without funding, such as Other under the default
+    choice).  The roll-up has one row per chosen sector, so it is broadcast.
+    """
+    day = utc_date(parse_iso_instant(F.col("ingested_at")))
+    rows = scored_rows(raw, lexicon, F.date_trunc("week", day.cast("timestamp")).cast("date").alias("week"),
+                       broad_sector(F.col("title"), F.col("description")).alias("sector"))
+    weekly = rows.filter(F.col("week").isNotNull()).groupBy("week", "sector").agg(
+        *_index_aggs(), F.avg(F.col("sentiment_score").cast("double")).alias("mean_score"))
+    funding = bounded_broadcast(rollup.select("sector", "total_funding", "startup_count"))
+    joined = weekly.join(funding, "sector", "left")
+    return joined.select("week", "sector", "headlines", "mean_score",
+                         net_index(F.col("positive"), F.col("negative"), F.col("headlines")).alias("isi"),
+                         "total_funding", "startup_count")

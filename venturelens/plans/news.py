@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelens.operators import companies as co
+from venturelens.operators import funding as fund
 from venturelens.operators import headlines as hl
 from venturelens.operators import news_sentiment as ns
 from venturelens.operators import similarity as sim
@@ -155,3 +156,9 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles grouped into stories of connected near copies."""
     return sim.story_clusters(_raw(spark, data_dir))
+
+
+def sector_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly news sentiment per broad sector beside the sector's funding."""
+    rollup = fund.sector_rollup(fund.funding_by_sector_country(read_table(spark, data_dir, "startup_funding")))
+    return ns.sector_sentiment_trend(_raw(spark, data_dir), _lexicon(spark, data_dir), rollup)
