@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters removed at both ends of titles, names, URLs and amounts: every
-# Unicode White_Space character plus the four information separators U+001C-U+001F,
-# the same set Python's str.strip() removes.  (?U) makes \s mean White_Space.
-_OUTER_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
+# Characters removed at both ends of titles, names, URLs and amounts, in code-point
+# order: the Unicode White_Space characters plus the four information separators
+# U+001C-U+001F, the same set Python's str.strip() removes.
+OUTER_SPACE = ("\u0009\u000a\u000b\u000c\u000d\u001c\u001d\u001e\u001f\u0020\u0085\u00a0"
+               "\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # A word: a maximal run of ASCII letters, digits and apostrophes.
 WORD_PATTERN = r"[A-Za-z0-9']+"
@@ -24,10 +26,11 @@ ALNUM_CLASS = r"[\p{L}\p{N}]"
 def strip_outer(col: Column | str) -> Column:
     """Remove outer Unicode white space; NULL stays NULL.
 
-    Spark's ``trim`` only removes the ASCII space, so a regular expression is used.
+    Spark's one-argument ``trim`` removes only the ASCII space, so the full set of
+    characters is given to ``btrim``, which works from both ends without a regex.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    return F.btrim(c, F.lit(OUTER_SPACE))
 
 
 def blank_to_null(col: Column) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from venturelens.functions.text import strip_outer
 
-# scheme "://" authority, then the rest of the URL.
-_SCHEME_HOST = r"^([A-Za-z][A-Za-z0-9+.\-]*://)([^/]*)(.*)\z"
+# scheme "://" authority, at the start of the URL.
+_SCHEME_HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*"
 
 
 def canonical_url(col: Column) -> Column:
@@ -16,16 +16,13 @@ def canonical_url(col: Column) -> Column:
 
     Strips outer white space, drops everything from the first '?' or '#' (tracking
     parameters and fragments), lower-cases scheme and host (paths keep their case),
-    and removes one trailing '/'.
+    and removes one trailing '/'.  Each step is an anchored extraction or plain
+    string function, evaluated once per row.
     """
     stripped = strip_outer(col)
-    no_query = F.regexp_replace(stripped, r"[?#][\s\S]*\z", "")
-    has_scheme = no_query.rlike(_SCHEME_HOST)
-    lowered = F.when(
-        has_scheme,
-        F.concat(F.lower(F.regexp_extract(no_query, _SCHEME_HOST, 1)),
-                 F.lower(F.regexp_extract(no_query, _SCHEME_HOST, 2)),
-                 F.regexp_extract(no_query, _SCHEME_HOST, 3)),
-    ).otherwise(no_query)
-    canon = F.regexp_replace(lowered, r"/\z", "")
+    cut = F.regexp_extract(stripped, r"^[^?#]*", 0)
+    head = F.regexp_extract(cut, _SCHEME_HOST, 0)
+    lowered = F.concat(F.lower(head), F.substring(cut, F.length(head) + 1, F.lit(1 << 30)))
+    canon = F.when(lowered.endswith("/"), F.substring(lowered, F.lit(1), F.length(lowered) - 1)) \
+        .otherwise(lowered)
     return F.when(stripped.isNotNull() & (stripped != "") & (canon != ""), canon)
