@@ -33,11 +33,6 @@ def strip_outer(col: Column | str) -> Column:
     return F.btrim(c, F.lit(OUTER_SPACE))
 
 
-def blank_to_null(col: Column) -> Column:
-    """Turn the empty string into NULL."""
-    return F.when(col != "", col)
-
-
 def words(col: Column | str) -> Column:
     """Array of the words of a string, in order; NULL input gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
@@ -50,11 +45,6 @@ def lower_words(col: Column | str) -> Column:
     return words(F.lower(c))
 
 
-def normal_form(col: Column | str) -> Column:
-    """Lower-cased words joined by single spaces: the title form used for similarity."""
-    return F.array_join(lower_words(col), " ")
-
-
 def regex_quote(col: Column) -> Column:
     """Quote a string column for literal use inside a Java regular expression."""
     return F.concat(F.lit(r"\Q"), F.replace(col, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))

@@ -19,8 +19,6 @@ AMOUNT_COLUMNS = ("funding_total_usd", "seed", "round_a", "round_b", "round_c",
 DATE_LAYOUTS = ((r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
                 (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "MM/dd/yyyy"),
                 (r"^[0-9]{4}-[0-9]{2}\z", "yyyy-MM"))
-TYPED_COLUMNS = ("line_no", "name", "sector", "country_code", "funding_total_usd", "founded_year",
-                 "seed", "round_a", "round_b", "round_c", "round_d")
 
 
 def _present(text: Column) -> Column:
