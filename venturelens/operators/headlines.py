@@ -38,32 +38,29 @@ def broad_sector_tags(raw: DataFrame, match: str = "substring") -> DataFrame:
     ``match="word"`` only accepts keywords not touched by a letter or digit, which
     avoids hits such as 'ai' inside 'raises'.  The stored sector is ignored.
     """
-    rows = distinct_rows(raw.select("batch_id", "pos", "title", "description"))
-    return rows.select("batch_id", "pos",
-                       broad_sector(F.col("title"), F.col("description"), match).alias("broad_sector"))
+    return distinct_rows(raw.select(
+        "batch_id", "pos", broad_sector(F.col("title"), F.col("description"), match).alias("broad_sector")))
 
 
 def fine_sector_tags(raw: DataFrame) -> DataFrame:
     """Fine sector of every distinct landed row from its title alone."""
-    rows = distinct_rows(raw.select("batch_id", "pos", "title"))
-    return rows.select("batch_id", "pos", fine_sector(F.col("title")).alias("fine_sector"))
+    return distinct_rows(raw.select("batch_id", "pos", fine_sector(F.col("title")).alias("fine_sector")))
 
 
 def taxonomy_crosswalk(raw: DataFrame) -> DataFrame:
     """Headlines per (broad, fine) sector pair: where the two taxonomies disagree."""
-    rows = distinct_rows(raw.select("batch_id", "pos", "title", "description"))
-    return rows.groupBy(broad_sector(F.col("title"), F.col("description")).alias("broad_sector"),
-                        fine_sector(F.col("title")).alias("fine_sector")) \
-        .agg(F.count(F.lit(1)).alias("headlines"))
+    rows = distinct_rows(raw.select("batch_id", "pos",
+                                    broad_sector(F.col("title"), F.col("description")).alias("broad_sector"),
+                                    fine_sector(F.col("title")).alias("fine_sector")))
+    return rows.groupBy("broad_sector", "fine_sector").agg(F.count(F.lit(1)).alias("headlines"))
 
 
 def sector_tag_drift(raw: DataFrame) -> DataFrame:
     """Per stored sector: how many rows today's broad rule tags the same way."""
-    rows = distinct_rows(raw.select("batch_id", "pos", "title", "description", "sector"))
     stored = strip_outer(F.col("sector"))
     stored = F.when(stored.isNull() | (stored == ""), F.lit("(none)")).otherwise(stored)
-    tagged = rows.select(stored.alias("stored"),
-                         broad_sector(F.col("title"), F.col("description")).alias("_now"))
+    tagged = distinct_rows(raw.select("batch_id", "pos", stored.alias("stored"),
+                                      broad_sector(F.col("title"), F.col("description")).alias("_now")))
     agg = tagged.groupBy("stored").agg(F.count(F.lit(1)).alias("rows"),
                                        F.count_if(F.col("stored") == F.col("_now")).alias("agree"))
     return agg.withColumn("agree_share", F.col("agree") / F.col("rows"))
@@ -92,12 +89,12 @@ def dedup_titles_global(raw: DataFrame) -> DataFrame:
     counts the distinct landed rows of the title.  Both come from one grouped
     aggregate, partially combined before the shuffle.
     """
-    rows = distinct_rows(raw.select("batch_id", "pos", "title", "ingested_at"))
     t = strip_outer(F.col("title"))
     ts = parse_iso_instant(F.col("ingested_at"))
-    keyed = rows.select(t.alias("title"), F.struct(ts.isNull().alias("a"), ts.alias("b"),
-                                                   F.col("batch_id").alias("batch_id"),
-                                                   F.col("pos").alias("pos")).alias("_k")) \
+    rows = distinct_rows(raw.select("batch_id", "pos", t.alias("title"), ts.alias("ts")))
+    keyed = rows.select("title", F.struct(F.col("ts").isNull().alias("a"), F.col("ts").alias("b"),
+                                          F.col("batch_id").alias("batch_id"),
+                                          F.col("pos").alias("pos")).alias("_k")) \
         .filter(F.col("title").isNotNull() & (F.col("title") != ""))
     agg = keyed.groupBy("title").agg(F.min("_k").alias("_k"), F.count(F.lit(1)).alias("copies"))
     return agg.select("title", F.col("_k.batch_id").alias("batch_id"), F.col("_k.pos").alias("pos"),
@@ -108,20 +105,19 @@ def dedup_titles_global(raw: DataFrame) -> DataFrame:
 
 def parse_publication_times(raw: DataFrame) -> DataFrame:
     """Publication time of every distinct row as a UTC instant, with a status."""
-    rows = distinct_rows(raw.select("batch_id", "pos", "published_at"))
     parsed = publication_time(F.col("published_at"))
-    return rows.select("batch_id", "pos", parsed["published_ts"].alias("published_ts"),
-                       parsed["status"].alias("status"))
+    return distinct_rows(raw.select("batch_id", "pos", parsed["published_ts"].alias("published_ts"),
+                                    parsed["status"].alias("status")))
 
 
 def publication_lags(raw: DataFrame) -> DataFrame:
     """Distinct rows with a valid publication time and a readable run time, with lag."""
-    rows = distinct_rows(raw.select("batch_id", "pos", "published_at", "ingested_at", "source"))
     parsed = publication_time(F.col("published_at"))
     run_ts = parse_iso_instant(F.col("ingested_at"))
-    out = rows.select("batch_id", "pos", "source", parsed["status"].alias("_status"),
-                      hours_between(run_ts, parsed["published_ts"]).alias("lag_hours"))
-    return out.filter((F.col("_status") == "ok") & F.col("lag_hours").isNotNull()).drop("_status")
+    out = raw.select("batch_id", "pos", "source", parsed["status"].alias("_status"),
+                     hours_between(run_ts, parsed["published_ts"]).alias("lag_hours"))
+    ok = out.filter((F.col("_status") == "ok") & F.col("lag_hours").isNotNull()).drop("_status")
+    return distinct_rows(ok)
 
 
 def publication_lag(raw: DataFrame, late_hours: float = 48.0, bin_hours: float = 1 / 60) -> DataFrame:
@@ -153,9 +149,8 @@ def late_headlines(raw: DataFrame, late_hours: float = 48.0) -> DataFrame:
 
 def canonical_url_dedup(raw: DataFrame) -> DataFrame:
     """One row per canonical article URL: first run, landed rows and runs."""
-    rows = distinct_rows(raw.select("batch_id", "pos", "url"))
-    keyed = rows.select(canonical_url(F.col("url")).alias("canonical_url"), "batch_id") \
-        .filter(F.col("canonical_url").isNotNull())
+    rows = distinct_rows(raw.select("batch_id", "pos", canonical_url(F.col("url")).alias("canonical_url")))
+    keyed = rows.filter(F.col("canonical_url").isNotNull())
     return keyed.groupBy("canonical_url").agg(
         F.min("batch_id").alias("first_batch_id"), F.count(F.lit(1)).alias("rows"),
         F.count_distinct("batch_id").alias("batches"))
@@ -184,10 +179,9 @@ def story_bursts(raw: DataFrame, gap_hours: float = 24) -> DataFrame:
     find the session breaks.
     """
     gap_micros = int(gap_hours * 3_600_000_000)
-    rows = distinct_rows(raw.select("batch_id", "pos", "title", "ingested_at"))
     t = strip_outer(F.col("title"))
     ts = parse_iso_instant(F.col("ingested_at"))
-    timed = rows.select(t.alias("title"), ts.alias("ts")) \
+    timed = distinct_rows(raw.select("batch_id", "pos", t.alias("title"), ts.alias("ts"))) \
         .filter(F.col("title").isNotNull() & (F.col("title") != "") & F.col("ts").isNotNull())
     days = timed.groupBy("title", F.floor(F.unix_micros("ts") / F.lit(gap_micros)).alias("_day")) \
         .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_rows"))
@@ -202,9 +196,9 @@ def story_bursts(raw: DataFrame, gap_hours: float = 24) -> DataFrame:
 
 def top_sources_daily(raw: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` publishers with most distinct landed rows per UTC day of landing."""
-    rows = with_run_time(distinct_rows(raw.select("batch_id", "pos", "source", "ingested_at")))
-    named = rows.select("run_day", source_name(unknown=None).alias("source")) \
-        .filter(F.col("run_day").isNotNull() & F.col("source").isNotNull())
+    rows = distinct_rows(with_run_time(raw.select("batch_id", "pos", "source", "ingested_at")).select(
+        "batch_id", "pos", "run_day", source_name(unknown=None).alias("source")))
+    named = rows.filter(F.col("run_day").isNotNull() & F.col("source").isNotNull())
     counts = named.groupBy("run_day", "source").agg(F.count(F.lit(1)).alias("headlines"))
     w = Window.partitionBy("run_day").orderBy(F.desc("headlines"), F.asc("source"))
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k) \
@@ -219,7 +213,8 @@ def trending_terms(raw: DataFrame, min_count: int = 20, min_ratio: float = 3.0,
     count over the ``baseline_days`` days before d, missing days as 0.  The trailing
     window is a range frame over day numbers per word, on the aggregated counts.
     """
-    rows = with_run_time(distinct_rows(raw.select("batch_id", "pos", "title", "ingested_at")))
+    rows = distinct_rows(with_run_time(raw.select("batch_id", "pos", "title", "ingested_at"))
+                         .select("batch_id", "pos", "title", "run_day"))
     words = F.array_distinct(F.filter(lower_words(F.col("title")), lambda w: F.length(w) >= min_length))
     exploded = rows.filter(F.col("run_day").isNotNull()) \
         .select("run_day", F.explode(words).alias("word"))
