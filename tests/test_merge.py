@@ -29,3 +29,16 @@ def test_merge_replaces_runs(spark, scratch_dir):
     assert _table(spark, path) == expected
     merge_scored_runs(spark, again, lexicon, path, buckets=4)
     assert _table(spark, path) == expected
+
+
+def test_news_cycle_reports_rows_scored(spark, data_root):
+    from venturelens.plans.jobs import news_cycle
+    from venturelens.session import run_folder
+
+    d = f"{data_root}/sf0.001"
+    scored = news_cycle(spark, d)
+    folder = run_folder(spark, "news_cycle", d)
+    report = spark.read.parquet(f"{folder}/report").collect()[0]
+    assert report.rows_scored == scored.count() == spark.read.parquet(f"{folder}/news_sentiment").count()
+    assert spark.read.parquet(f"{folder}/news_sentiment").columns == [
+        "title", "sentiment_score", "sentiment_label", "sector", "ingested_at"]

@@ -20,7 +20,8 @@ from venturelens.operators import reports as rep
 from venturelens.operators.common import distinct_rows
 from venturelens.session import run_folder
 from venturelens.sources.payloads import decode_headline_files, headline_file_rows
-from venturelens.sources.sinks import merge_by_key, overwrite_parquet, replace_partitions
+from venturelens.sources.sinks import (merge_by_key, overwrite_parquet, overwrite_parquet_counted,
+                                      replace_partitions)
 from venturelens.sources.tables import read_table
 
 HEADLINE_JSON_SCHEMA = ("pos INT, title STRING, description STRING, sector STRING, published_at STRING, "
@@ -98,10 +99,18 @@ def score_headlines(spark: SparkSession, data_dir: str, run_time: datetime = en.
     rows = headline_file_rows(decoded).select("file_name", "pos", "title")
     scored = overwrite_parquet(en.enrich(rows, read_table(spark, data_dir, "lexicon"), run_time),
                                f"{folder}/scored_rows")
-    overwrite_parquet(scored.select(*en.SCORED_COLUMNS), f"{folder}/news_sentiment")
+    written = overwrite_parquet_counted(scored.select(*en.SCORED_COLUMNS), f"{folder}/news_sentiment")
+    _write_run_report(spark, f"{folder}/report", rows_scored=written)
     return scored.select("file_name", "pos", *en.SCORED_COLUMNS)
 
 
+def _write_run_report(spark: SparkSession, path: str, **figures: int) -> None:
+    """Store a job's figures (for example rows scored) as a one-row table."""
+    names = list(figures)
+    spark.createDataFrame([tuple(int(figures[n]) for n in names)], ", ".join(f"{n} BIGINT" for n in names)) \
+        .write.mode("overwrite").parquet(path)
+
+
 def news_cycle(spark: SparkSession, data_dir: str, run_time: datetime = en.DEFAULT_RUN_TIME) -> DataFrame:
     """The three-hour cycle: ingest landed responses, then score everything kept.
 
@@ -113,7 +122,8 @@ def news_cycle(spark: SparkSession, data_dir: str, run_time: datetime = en.DEFAU
     scored = overwrite_parquet(
         en.enrich(landed.select("batch_id", "pos", "title"), read_table(spark, data_dir, "lexicon"), run_time),
         f"{folder}/scored_rows")
-    overwrite_parquet(scored.select(*en.SCORED_COLUMNS), f"{folder}/news_sentiment")
+    written = overwrite_parquet_counted(scored.select(*en.SCORED_COLUMNS), f"{folder}/news_sentiment")
+    _write_run_report(spark, f"{folder}/report", rows_scored=written)
     return scored.select("batch_id", "pos", *en.SCORED_COLUMNS)
 
 

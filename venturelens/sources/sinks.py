@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from venturelens.session import cut_lineage
@@ -23,6 +23,17 @@ def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def overwrite_parquet_counted(df: DataFrame, path: str) -> int:
+    """Replace the Parquet table at ``path`` with ``df`` and return the rows written.
+
+    The count is an observed metric collected while the write runs, so the data is
+    not read a second time to count it.
+    """
+    observation = Observation("written")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(observation.get["rows"])
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet",
                        one_file_per_partition: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
