@@ -92,12 +92,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     touched = both.select(F.col("src").alias("node")).distinct()
     labels = cut_lineage(touched.withColumn("label", F.col("node")))
     for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        updated = cut_lineage(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node") \
-            .filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated
+        offers = both.join(labels, both["src"] == labels["node"]) \
+            .select(F.col("dst").alias("node"), "label", F.lit(False).alias("_own"))
+        # The node's own label travels with the offers, so the same aggregation
+        # tells whether the label changed; no second join per round.
+        candidates = labels.withColumn("_own", F.lit(True)).unionByName(offers)
+        updated = cut_lineage(candidates.groupBy("node").agg(
+            F.min("label").alias("label"), F.max(F.when(F.col("_own"), F.col("label"))).alias("_old")))
+        changed = updated.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = updated.select("node", "label")
         if changed == 0:
             break
     else:
