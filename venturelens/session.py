@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.venturelens.outputDir"
+# Part of every job folder; raised whenever a job's stored layout changes, so a new
+# release never merges into or resumes from tables written by an older one.
+LAYOUT_VERSION = 1
 
 
 def build_session(app_name: str = "venturelens", master: str | None = None,
@@ -49,14 +53,17 @@ def output_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/venturelens"
 
 
-def run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Stable output folder of one job over one input folder.
+def run_folder(spark: SparkSession, job: str, data_dir: str, fresh: bool = False) -> str:
+    """Output folder of one job over one input folder.
 
-    Re-running the job over the same input replaces its tables in place.
+    By default the folder is stable, so re-running the job over the same input
+    replaces (or merges into) its tables in place.  ``fresh=True`` gives every call
+    a folder of its own, for runs that must start from nothing.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return f"{output_root(spark)}/{job}/{base}-{tag}"
+    folder = f"{output_root(spark)}/{job}/v{LAYOUT_VERSION}/{base}-{tag}"
+    return f"{folder}/run-{uuid.uuid4().hex[:12]}" if fresh else folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
