@@ -13,9 +13,8 @@ filter) yields every true pair, and an exact check removes the rest.  Because th
 prefix holds the rarest words, the join keys are selective even when common words
 are shared by millions of titles.
 
-Stories are the connected components of the near-copy graph, found by repeated
-minimum-label propagation; each round is checkpointed so that a lost executor
-never replays earlier rounds.
+Stories are the connected components of the near-copy graph (see
+:mod:`venturelens.operators.components`).
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venturelens.functions.text import lower_words
-from venturelens.session import cut_lineage
+from venturelens.operators.components import component_labels
 
 DEFAULT_THRESHOLD = Fraction(4, 5)
 
@@ -79,32 +78,12 @@ def near_duplicate_titles(raw: DataFrame, threshold: float | Fraction = DEFAULT_
         (inter.cast("double") / union.cast("double")).alias("similarity"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of ``nodes`` with the smallest node of its component.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.  Each round a
-    node takes the smallest label among itself and its neighbours; rounds stop when
-    no label changes.  The number of rounds is bounded by the longest shortest path
-    in a component, which is small for near-copy graphs.
+    ``edges`` has ``src`` and ``dst``; a node without edges is its own component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    touched = both.select(F.col("src").alias("node")).distinct()
-    labels = cut_lineage(touched.withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]) \
-            .select(F.col("dst").alias("node"), "label", F.lit(False).alias("_own"))
-        # The node's own label travels with the offers, so the same aggregation
-        # tells whether the label changed; no second join per round.
-        candidates = labels.withColumn("_own", F.lit(True)).unionByName(offers)
-        updated = cut_lineage(candidates.groupBy("node").agg(
-            F.min("label").alias("label"), F.max(F.when(F.col("_own"), F.col("label"))).alias("_old")))
-        changed = updated.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    labels = component_labels(edges)
     return nodes.join(labels, "node", "left") \
         .select("node", F.coalesce(F.col("label"), F.col("node")).alias("label"))
 

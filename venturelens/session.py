@@ -79,10 +79,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and truncate its plan.
+    """Store ``df`` as a table in the shared checkpoint folder and read it back.
 
     Used by iterative jobs so that each round starts from stored data instead of
-    replaying every earlier round after an executor loss.
+    replaying every earlier round after an executor loss.  A written table carries its
+    true size, while a checkpointed DataFrame keeps the estimate of the plan behind it,
+    which joins multiply from round to round until planning itself stalls.  The table
+    is removed when the application ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
