@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelens.llm.exact_dedup import exact_duplicates
+from venturelens.llm.labels import held_out
 from venturelens.llm.mixing import mix_sources
 from venturelens.llm.sharding import kd_shards
 from venturelens.llm.simhash import near_duplicates
+from venturelens.llm.toxicity import fit_toxicity, score_toxicity
 from venturelens.sources.tables import read_table
 
 
+# Documents at or above this probability are toxic.
+TOXIC_SCORE = 0.7
+
 # What exact_duplicate_groups returns, in SQL.
 EXACT_DUPLICATE_GROUPS_SQL = """
 WITH normal AS (
@@ -48,3 +53,12 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint over three-word shingles and its group of near copies."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, distance=3)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether that rejects it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+                         F.size("passages").alias("passages"))
