@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from venturelens.llm.exact_dedup import exact_duplicates
 from venturelens.llm.labels import held_out
 from venturelens.llm.mixing import mix_sources
+from venturelens.llm.quality import fit_quality, score_quality
 from venturelens.llm.sharding import kd_shards
 from venturelens.llm.simhash import near_duplicates
 from venturelens.llm.toxicity import fit_toxicity, score_toxicity
@@ -62,3 +63,11 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
                          F.size("passages").alias("passages"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good training text."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages", "focus")
