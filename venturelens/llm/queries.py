@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelens.llm.exact_dedup import exact_duplicates
 from venturelens.llm.labels import held_out
 from venturelens.llm.mixing import mix_sources
+from venturelens.llm.pieces import sample_segmentations
 from venturelens.llm.quality import fit_quality, score_quality
 from venturelens.llm.sharding import kd_shards
 from venturelens.llm.simhash import near_duplicates
@@ -71,3 +74,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages", "focus")
+
+
+def piece_model() -> str:
+    """SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids of one sampled segmentation."""
+    encoded = sample_segmentations(read_table(spark, data_dir, "documents"), piece_model())
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
