@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venturelens.llm.text import word_count
@@ -52,6 +52,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
                           F.least("cap", F.coalesce(F.col("level") * F.col("weight"), "cap")).alias("target"))
 
 
+def _place(seed: int, doc_id: Column) -> Column:
+    return hash_place(F.lit(seed), doc_id)
+
+
+def _passes(max_passes: int) -> Column:
+    return F.least(F.col("_whole") + (F.col("_place") < F.col("_cut")).cast("long"), F.lit(max_passes).cast("long"))
+
+
+def mix_plan(rows: DataFrame, weights: Sequence[float], total_share: float, max_passes: int) -> DataFrame:
+    """Per source its size, target, whole passes and hash threshold, from ``source, size, place``."""
+    per_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    budgets = cut_lineage(source_targets(per_source, weights, total_share, max_passes).withColumn(
+        "whole", F.coalesce(F.floor(F.try_divide("target", F.col("source_size").cast("double"))), F.lit(0))))
+    cuts = weighted_cuts(
+        rows.select(F.col("source").alias("grp"), "place", F.col("size").alias("weight")),
+        budgets.select(F.col("source").alias("grp"), F.col("source_size").alias("total"),
+                       (F.col("target") - F.col("whole") * F.col("source_size")).alias("need")), TOLERANCE)
+    return cut_lineage(budgets.join(cuts, F.col("source").eqNullSafe(F.col("grp"))).select(
+        F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"),
+        F.col("whole").alias("_whole"), F.col("cut").alias("_cut")))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5,
                 max_passes: int = 2, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", seed: int = 17) -> DataFrame:
@@ -64,18 +86,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_sha
     """
     rows = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                                    word_count(F.col(text_col)).alias("size"),
-                                   hash_place(F.lit(seed), F.col(id_col)).alias("place")))
-    per_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    budgets = cut_lineage(source_targets(per_source, weights, total_share, max_passes).withColumn(
-        "whole", F.coalesce(F.floor(F.try_divide("target", F.col("source_size").cast("double"))), F.lit(0))))
-    cuts = weighted_cuts(
-        rows.select(F.col("source").alias("grp"), "place", F.col("size").alias("weight")),
-        budgets.select(F.col("source").alias("grp"), F.col("source_size").alias("total"),
-                       (F.col("target") - F.col("whole") * F.col("source_size")).alias("need")), TOLERANCE)
-    plan = cut_lineage(budgets.join(cuts, F.col("source").eqNullSafe(F.col("grp")))
-                       .select(F.col("source").alias("_source"), "source_size", "target", "whole", "cut"))
-    passes = F.least(F.col("whole") + (F.col("place") < F.col("cut")).cast("long"), F.lit(max_passes).cast("long"))
-    return rows.join(small_side(plan), F.col("source").eqNullSafe(F.col("_source"))) \
-        .withColumn("passes", passes) \
-        .select("doc_id", "source", "size", "source_size", "target", "passes",
-                (F.col("size") * F.col("passes")).alias("taken"))
+                                   _place(seed, F.col(id_col)).alias("place")))
+    plan = mix_plan(rows, weights, total_share, max_passes)
+    return rows.withColumnRenamed("place", "_place") \
+        .join(small_side(plan), F.col("source").eqNullSafe(F.col("_source"))) \
+        .withColumn("passes", _passes(max_passes)) \
+        .select("doc_id", "source", "size", F.col("_source_size").alias("source_size"),
+                F.col("_target").alias("target"), "passes", (F.col("size") * F.col("passes")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5,
+                    max_passes: int = 2, id_col: str = "doc_id", text_col: str = "text",
+                    source_col: str = "source", seed: int = 17) -> DataFrame:
+    """The mix itself: every document, all columns as they are, as often as it is taken.
+
+    Only narrow rows are stored and shuffled; texts are filtered where they are read.
+    """
+    rows = cut_lineage(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                                   _place(seed, F.col(id_col)).alias("place")))
+    plan = mix_plan(rows, weights, total_share, max_passes)
+    return docs.withColumn("_place", _place(seed, F.col(id_col))) \
+        .join(small_side(plan), F.col(source_col).eqNullSafe(F.col("_source"))) \
+        .withColumn("_pass", F.explode(F.array_repeat(F.lit(0), _passes(max_passes).cast("int")))) \
+        .select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -47,6 +47,9 @@ class ToxicityModel:
     intercept: float = -4.0
     slope: float = 1.0
 
+    def probability(self, evidence: float) -> float:
+        return 1 / (1 + exp(-min(max(self.intercept + self.slope * log1p(evidence), -30), 30)))
+
 
 def plain(word: str) -> str:
     """A word without case, punctuation or symbols."""
@@ -195,7 +198,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         weights = Weights(fitted.weights)
         for batch in batches:
             found = [toxic_passages(t.as_py(), fitted, weights) for t in batch.column(1)]
-            scores = [1 / (1 + exp(-min(max(fitted.intercept + fitted.slope * log1p(e), -30), 30))) for e, _ in found]
+            scores = [fitted.probability(e) for e, _ in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()),
                  pa.array([[dict(zip(("first", "end", "score"), p)) for p in ps] for _, ps in found], passage)],
@@ -203,3 +206,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double, "
                                   "passages array<struct<first: int, end: int, score: double>>")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text") -> DataFrame:
+    """The documents, all columns as they are, whose probability of being toxic is below ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = ToxicityModel(**shared.value)
+        weights = Weights(fitted.weights)
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col))
+            yield batch.filter(pa.array([fitted.probability(toxic_passages(t.as_py(), fitted, weights)[0]) < threshold
+                                         for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
