@@ -11,9 +11,11 @@ from venturelens.llm.exact_dedup import exact_duplicates
 from venturelens.llm.labels import held_out
 from venturelens.llm.mixing import mix_sources
 from venturelens.llm.pieces import sample_segmentations
+from venturelens.llm.pseudonyms import pseudonymise
 from venturelens.llm.quality import fit_quality, score_quality
 from venturelens.llm.sharding import kd_shards
 from venturelens.llm.simhash import near_duplicates
+from venturelens.llm.syncmers import compare_edited
 from venturelens.llm.toxicity import fit_toxicity, score_toxicity
 from venturelens.sources.tables import read_table
 
@@ -85,3 +87,17 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as piece ids of one sampled segmentation."""
     encoded = sample_segmentations(read_table(spark, data_dir, "documents"), piece_model())
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+
+
+def syncmer_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint beside that of an edited copy and of the next document."""
+    return compare_edited(read_table(spark, data_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by linked pseudonyms.
+
+    The secret comes from the setting spark.venturelens.pseudonymKey.
+    """
+    key = spark.conf.get("spark.venturelens.pseudonymKey", "change-me")
+    return pseudonymise(read_table(spark, data_dir, "documents"), key)
