@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelens.llm.exact_dedup import exact_duplicates
+from venturelens.llm.html import extract_text
 from venturelens.llm.labels import held_out
 from venturelens.llm.mixing import mix_sources
 from venturelens.llm.pieces import sample_segmentations
@@ -101,3 +102,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get("spark.venturelens.pseudonymKey", "change-me")
     return pseudonymise(read_table(spark, data_dir, "documents"), key)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(read_table(spark, data_dir, "pages"))
