@@ -63,14 +63,22 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def format_utc(ts: Column, pattern: str) -> Column:
-    """Format an instant as UTC wall-clock text with a datetime pattern."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+def _utc_text(ts: Column, between: str) -> Column:
+    """Instant as UTC wall-clock text to the second, without passing through the session zone."""
+    second = F.floor(F.pmod(F.unix_micros(ts), F.lit(_MICROS_PER_DAY)) / F.lit(1_000_000))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.concat(utc_date(ts).cast("string"), F.lit(between), clock)
+
+
+def utc_seconds(ts: Column) -> Column:
+    """Instant as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
+    return _utc_text(ts, " ")
 
 
 def iso_utc_micros(ts: Column) -> Column:
     """Instant as ``yyyy-MM-dd'T'HH:mm:ss.SSSSSS+00:00``, the ingest time stamp."""
-    return format_utc(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    micros = F.format_string(".%06d+00:00", F.pmod(F.unix_micros(ts), F.lit(1_000_000)))
+    return F.concat(_utc_text(ts, "T"), micros)
 
 
 def hours_between(later: Column, earlier: Column) -> Column:

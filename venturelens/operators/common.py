@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that the operators hint for broadcast after counting it.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
 def distinct_rows(df: DataFrame, keys: Sequence[str] = ("batch_id", "pos")) -> DataFrame:
     """One row per key, for tables where rows with equal ``keys`` are identical copies.
 
@@ -25,17 +21,6 @@ def distinct_rows(df: DataFrame, keys: Sequence[str] = ("batch_id", "pos")) -> D
     return df.distinct()
 
 
-def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``side`` for broadcast only after checking that it is small.
-
-    The check is one count of ``side`` (a cheap job for a dimension table).  Above the
-    bound the hint is not given and Spark plans a shuffle join instead, so the result
-    is the same either way; only the physical strategy changes.
-    """
-    n = side.count()
-    return F.broadcast(side) if n <= max_rows else side
-
-
 def rounded_half_even(col: Column, digits: int) -> Column:
     """Round a double to ``digits`` decimals, ties to even (3.125 gives 3.12)."""
     return F.bround(col.cast("double"), digits)

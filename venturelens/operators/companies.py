@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venturelens.functions.text import strip_outer, whole_word_pattern
-from venturelens.operators.common import bounded_broadcast, distinct_rows
+from venturelens.operators.common import distinct_rows
 from venturelens.operators.scoring import attach_scores
 
 _RUN = r"[\p{L}\p{N}]+"
@@ -61,7 +61,7 @@ def _mentions_with_titles(raw: DataFrame, funding: DataFrame) -> DataFrame:
     rows = distinct_rows(raw.select("batch_id", "pos", "title")).filter(F.col("title").isNotNull())
     keyed = rows.select("batch_id", "pos", "title", F.lower("title").alias("_t")) \
         .withColumn("_key", F.explode(_title_keys(F.col("_t"))))
-    candidates = keyed.join(bounded_broadcast(names), "_key")
+    candidates = keyed.join(names, "_key")
     confirmed = candidates.filter(F.regexp_like(F.col("_t"), whole_word_pattern(F.col("name"))))
     return confirmed.select("batch_id", "pos", "title", "name")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venturelens.functions.sectors import fine_sector
-from venturelens.functions.times import format_utc
+from venturelens.functions.times import utc_seconds
 from venturelens.operators.scoring import attach_scores
 
 SCORED_COLUMNS = ("title", "sentiment_score", "sentiment_label", "sector", "ingested_at")
@@ -18,7 +18,7 @@ DEFAULT_RUN_TIME = datetime(2024, 7, 1, tzinfo=timezone.utc)
 def run_stamp(run_time: datetime | None) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of the run in UTC; the current time when not given."""
     if run_time is None:
-        return format_utc(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
+        return utc_seconds(F.current_timestamp())
     if run_time.tzinfo is None:
         run_time = run_time.replace(tzinfo=timezone.utc)
     return F.lit(run_time.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from venturelens.functions.sectors import broad_sector
 from venturelens.functions.text import lower_words
 from venturelens.functions.times import parse_iso_instant, publication_time, utc_date
-from venturelens.operators.common import (bounded_broadcast, distinct_rows, index_label,
+from venturelens.operators.common import (distinct_rows, index_label,
                                           net_index)
 from venturelens.operators.headlines import source_name
 from venturelens.operators.scoring import attach_scores, distinct_title_scores
@@ -112,7 +112,7 @@ def _title_words(raw: DataFrame) -> DataFrame:
 def lexicon_coverage(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct titles, those with at least one lexicon word, and the share covered."""
     titles = raw.select("title").filter(F.col("title").isNotNull()).distinct()
-    lex = bounded_broadcast(lexicon.select(F.col("token").alias("word")))
+    lex = lexicon.select(F.col("token").alias("word"))
     covered = _title_words(raw).join(lex, "word", "left_semi").select("title").distinct()
     stacked = titles.agg(F.count(F.lit(1)).alias("titles")).unionByName(
         covered.agg(F.count(F.lit(1)).alias("covered")), allowMissingColumns=True)
@@ -124,7 +124,7 @@ def lexicon_coverage(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def unmatched_terms(raw: DataFrame, lexicon: DataFrame, k: int = 50, min_length: int = 3) -> DataFrame:
     """The ``k`` words in most distinct titles that the lexicon lacks."""
-    lex = bounded_broadcast(lexicon.select(F.col("token").alias("word")))
+    lex = lexicon.select(F.col("token").alias("word"))
     words = _title_words(raw).filter(F.length("word") >= min_length).join(lex, "word", "left_anti")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("titles"))
     top = counts.orderBy(F.desc("titles"), F.asc("word")).limit(k)
@@ -145,7 +145,7 @@ def sector_sentiment_trend(raw: DataFrame, lexicon: DataFrame, rollup: DataFrame
                        broad_sector(F.col("title"), F.col("description")).alias("sector"))
     weekly = rows.filter(F.col("week").isNotNull()).groupBy("week", "sector").agg(
         *_index_aggs(), F.avg(F.col("sentiment_score").cast("double")).alias("mean_score"))
-    funding = bounded_broadcast(rollup.select("sector", "total_funding", "startup_count"))
+    funding = rollup.select("sector", "total_funding", "startup_count")
     joined = weekly.join(funding, "sector", "left")
     return joined.select("week", "sector", "headlines", "mean_score",
                          net_index(F.col("positive"), F.col("negative"), F.col("headlines")).alias("isi"),

@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venturelens.functions.text import words
-from venturelens.operators.common import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -141,8 +140,7 @@ def score_titles(titles: DataFrame, lexicon: DataFrame, title_col: str = "title"
     the distinct step that produced it), no further shuffle is planned.
     """
     keys = tuple(keys) if keys else (title_col,)
-    lex = bounded_broadcast(
-        lexicon.select(F.col("token").alias("_token"), F.col("valence").cast("double").alias("_valence")))
+    lex = lexicon.select(F.col("token").alias("_token"), F.col("valence").cast("double").alias("_valence"))
     title = F.col(title_col)
     bangs = F.least(F.coalesce(F.length(title) - F.length(F.replace(title, F.lit("!"), F.lit(""))),
                                F.lit(0)), F.lit(rules.max_exclamations))

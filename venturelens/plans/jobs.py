@@ -29,8 +29,8 @@ HEADLINE_JSON_SCHEMA = ("pos INT, title STRING, description STRING, sector STRIN
 
 
 def write_headline_batches(headlines: DataFrame, path: str) -> None:
-    """Write each run as one JSON-lines file under ``batch_id=<run>``; a rerun replaces it."""
-    replace_partitions(headlines, path, ["batch_id"], fmt="json")
+    """Replace the table at ``path`` by one JSON-lines file per run under ``batch_id=<run>``."""
+    replace_partitions(headlines, path, ["batch_id"], fmt="json", whole=True)
 
 
 def read_headline_batches(spark: SparkSession, path: str) -> DataFrame:

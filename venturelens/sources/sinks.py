@@ -9,9 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import os
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from venturelens.session import cut_lineage
@@ -35,15 +33,17 @@ def overwrite_parquet_counted(df: DataFrame, path: str) -> int:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet",
-                       one_file_per_partition: bool = True) -> None:
+                       one_file_per_partition: bool = True, whole: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
+    With ``whole`` the table is replaced, so partitions without rows go as well.
+
     With ``one_file_per_partition`` rows are first hash-partitioned on the partition
     columns, so each run or file lands as a single file and a retry rewrites exactly it.
     """
     cols = list(partition_cols)
     data = df.repartition(*cols) if one_file_per_partition else df
-    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (data.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy(*cols).format(fmt).save(path))
 
 
@@ -55,13 +55,13 @@ def merge_by_key(updates: DataFrame, path: str, key: str, buckets: int = 64) ->
     replaced, adds the updates and rewrites just those buckets (dynamic partition
     overwrite).  The merged buckets are checkpointed before the write, because they
     are read from the same place they are written to.  Merging the same updates
-    again gives the same table.  Returns the table read back.
+    again gives the same table.  The updates are stored first, because a merge reads
+    them several times.  Returns the table read back.
     """
     spark = updates.sparkSession
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("_bucket")
-    fresh = updates.withColumn("_bucket", bucket)
-    exists = os.path.exists(path) if "://" not in path else _table_exists(spark, path)
-    if exists:
+    fresh = cut_lineage(updates.withColumn("_bucket", bucket))
+    if path_exists(spark, path):
         current = spark.read.parquet(path)
         touched = fresh.select("_bucket").distinct()
         kept = current.join(F.broadcast(touched), "_bucket", "left_semi") \
@@ -73,9 +73,8 @@ def merge_by_key(updates: DataFrame, path: str, key: str, buckets: int = 64) ->
     return spark.read.parquet(path).drop("_bucket")
 
 
-def _table_exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether the file system that Spark uses for ``path`` has it (as a folder, if asked)."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and (not folder or files.getFileStatus(target).isDirectory())
