@@ -82,9 +82,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     dealt = docs.withColumn("_run", _run(F.col("doc_id"), bounds, 1 + n // (len(bounds) * RUN)))
     order = Window.orderBy("_run")
     firsts = dealt.groupBy("_run").agg(F.min("doc_id").alias("_first"))
-    last = firsts.agg(F.max("_run").alias("_last"))
-    before = cut_lineage(firsts.withColumn("_before", F.lag("_run").over(order)).join(last)
-                         .select("_first", F.coalesce("_before", "_last").alias("_before")))
+    last = F.max("_run").over(Window.partitionBy())
+    before = cut_lineage(firsts.select("_first", F.coalesce(F.lag("_run").over(order), last).alias("_before")))
     heads = dealt.join(small_side(before), F.col("doc_id") == F.col("_first")) \
         .select("doc_id", *columns, F.col("_before").alias("_run"), F.lit(1).alias("_copy"))
     rows = dealt.select("doc_id", *columns, "_run", F.lit(0).alias("_copy")).unionByName(heads)
