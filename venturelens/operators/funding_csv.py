@@ -50,8 +50,8 @@ def _founded_date(col: str) -> Column:
     return parsed
 
 
-def load_funding_csv(raw: DataFrame) -> DataFrame:
-    """One typed funding row per export line; repeated lines are kept.
+def _typed_columns() -> list[Column]:
+    """The typed values of an export line.
 
     The sector is the broad sector of the stripped market text (NULL market, NULL
     sector); the country is upper-cased; founded_year falls back to the year of
@@ -61,14 +61,38 @@ def load_funding_csv(raw: DataFrame) -> DataFrame:
     country = F.upper(strip_outer(F.col("country_code")))
     market = strip_outer(F.col("market"))
     year = F.coalesce(_year_from_text("founded_year"), F.year(_founded_date("founded_at")))
-    return raw.select(
-        F.col("line_no"),
+    return [
         F.when(name != "", name).alias("name"),
         F.when(_present(market), broad_sector_of(market)).alias("sector"),
         F.when(country != "", country).alias("country_code"),
         parse_amount("funding_total_usd").alias("funding_total_usd"),
         year.cast("int").alias("founded_year"),
-        *[parse_amount(c).alias(c) for c in AMOUNT_COLUMNS[1:]])
+        *[parse_amount(c).alias(c) for c in AMOUNT_COLUMNS[1:]]]
+
+
+def load_funding_csv(raw: DataFrame) -> DataFrame:
+    """One typed funding row per export line; repeated lines are kept."""
+    return raw.select("line_no", *_typed_columns())
+
+
+def company_key() -> Column:
+    """What identifies a company: its permalink without case and padding, NULL when empty."""
+    permalink = F.lower(strip_outer(F.col("permalink")))
+    return F.when(permalink != "", permalink)
+
+
+def consolidate_companies(raw: DataFrame) -> DataFrame:
+    """One typed record per company, each column from the company's last line that has it.
+
+    Lines without a permalink belong to no company and are left out.
+    """
+    status = F.lower(strip_outer(F.col("status")))
+    typed = raw.select(company_key().alias("permalink"), "line_no", F.when(status != "", status).alias("status"),
+                       *_typed_columns()).filter(F.col("permalink").isNotNull())
+    columns = ("name", "sector", "country_code", "status", "funding_total_usd", "founded_year", *AMOUNT_COLUMNS[1:])
+    # Lines that lack a value have no line number in the comparison, which skips them.
+    return typed.groupBy("permalink").agg(F.count(F.lit(1)).alias("lines"), *[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("line_no"))).alias(c) for c in columns])
 
 
 def funding_csv_rejects(raw: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ sets have Jaccard similarity at least ``t``.
 
 Finding all such pairs without comparing every title with every other uses prefix
 filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006; Bayardo, Ma and Srikant, WWW
-2007): order each set's words from rarest to most common; a set of ``n`` words keeps
-its first ``n - ceil(t * n) + 1`` words as its prefix.  Two sets with similarity at
-least ``t`` always share a prefix word, so joining sets on prefix words (with a size
-filter) yields every true pair, and an exact check removes the rest.  Because the
-prefix holds the rarest words, the join keys are selective even when common words
-are shared by millions of titles.
+2007): order each set's words from rarest to most common.  Two sets that share at least
+``o`` words have their ``k`` rarest shared words among the first ``n - o + k`` of each,
+so titles meet on groups of ``k`` words.  The sizes of two near copies fix ``o``, hence
+a title looks for partners of each size apart.  That keeps headlines of one pattern
+("... shuts down after failed round") from all meeting each other: their rare words
+differ, and a pattern alone only meets titles one word shorter.  An exact check removes
+the rest.
 
 Stories are the connected components of the near-copy graph (see
 :mod:`venturelens.operators.components`).
@@ -21,13 +22,15 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venturelens.functions.text import lower_words
 from venturelens.operators.components import component_labels
 
 DEFAULT_THRESHOLD = Fraction(4, 5)
+# Distinct words of a short title at most, and the words on which short and long ones meet.
+SHORT_TITLE, SHORT_GROUP, LONG_GROUP = 14, 6, 2
 
 
 def _fraction(threshold: float | Fraction) -> Fraction:
@@ -45,12 +48,41 @@ def title_nodes(raw: DataFrame) -> DataFrame:
     return forms.withColumn("words", F.array_distinct(F.split("title", " ")))
 
 
+def _word_groups(words: Column, size: int) -> Column:
+    """All groups of ``size`` words in their given order, each joined by spaces."""
+    groups = F.transform(words, lambda word, i: F.struct(i.alias("last"), word.alias("text")))
+    for _ in range(size - 1):
+        groups = F.flatten(F.transform(groups, lambda group: F.transform(
+            F.slice(words, group["last"] + 2, F.size(words)),
+            lambda word, i: F.struct((group["last"] + 1 + i).alias("last"),
+                                     F.concat_ws(" ", group["text"], word).alias("text")))))
+    return F.transform(groups, lambda group: group["text"])
+
+
+def _meeting_keys(ordered: DataFrame, num: int, den: int) -> DataFrame:
+    """``title, n, partner, key``: where near copies meet, from titles' words, rarest first.
+
+    ``partner`` is the size of the other title.  Long titles have too many partner sizes
+    and word groups, so they meet on ``LONG_GROUP`` words whatever the size (``partner``
+    NULL), as do short ones that could be like a long one.
+    """
+    sized = ordered.withColumn("n", F.size("_order"))
+    n, fewest = F.col("n"), F.ceil(F.col("n") * num / den).cast("int")
+    short = sized.filter(n <= SHORT_TITLE).withColumn("partner", F.explode(F.sequence(
+        fewest, F.least(F.floor(n * den / num).cast("int"), F.lit(SHORT_TITLE)))))
+    long = sized.filter(n * den > SHORT_TITLE * num).withColumn("partner", F.lit(None).cast("int"))
+    shared = F.coalesce(F.ceil((n + F.col("partner")) * num / (num + den)).cast("int"), fewest)
+    size = F.least(shared, F.when(F.col("partner").isNull(), F.lit(LONG_GROUP)).otherwise(F.lit(SHORT_GROUP)))
+    prefix = F.slice("_order", 1, n - shared + size)
+    groups = F.coalesce(*[F.when(size == k, _word_groups(prefix, k)) for k in range(1, SHORT_GROUP + 1)])
+    return short.unionByName(long).select("title", "n", "partner", F.explode(groups).alias("key"))
+
+
 def near_duplicate_titles(raw: DataFrame, threshold: float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
     """Every pair of different normal forms ``title_a < title_b`` with similarity >= threshold.
 
-    A pair sharing several prefix words is produced by each of them; it is kept only
-    where the join word is the pair's first shared prefix word, so no shuffle is
-    needed to remove repeats.
+    Only titles travel to the join: their word sets are read from them again, and pairs
+    that met on several keys are merged once the exact check has left few.
     """
     t = _fraction(threshold)
     num, den = t.numerator, t.denominator
@@ -58,24 +90,20 @@ def near_duplicate_titles(raw: DataFrame, threshold: float | Fraction = DEFAULT_
     # Document frequency of each word over the nodes orders words from rare to common.
     freq = per_word.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ordered = per_word.join(freq, "word").groupBy("title").agg(
-        F.array_sort(F.collect_list(F.struct("df", "word"))).alias("_order"))
-    n = F.size("_order")
-    keep = (n - F.floor((n * num + (den - 1)) / den) + 1).cast("int")
-    sets = ordered.select("title", n.alias("n"),
-                          F.transform("_order", lambda x: x["word"]).alias("words"),
-                          F.transform(F.slice("_order", 1, keep), lambda x: x["word"]).alias("prefix"))
-    prefixed = sets.select("title", "n", "words", "prefix", F.explode("prefix").alias("key"))
-    a = prefixed.select(*[F.col(c).alias(f"a_{c}") for c in prefixed.columns])
-    b = prefixed.select(*[F.col(c).alias(f"b_{c}") for c in prefixed.columns])
-    size_ok = (F.col("a_n") * den >= F.col("b_n") * num) & (F.col("b_n") * den >= F.col("a_n") * num)
-    first_shared = F.array_intersect("a_prefix", "b_prefix")[0] == F.col("a_key")
-    pairs = a.join(b, (F.col("a_key") == F.col("b_key")) & (F.col("a_title") < F.col("b_title")) & size_ok) \
-        .filter(first_shared)
-    inter = F.size(F.array_intersect("a_words", "b_words"))
-    union = F.size(F.array_union("a_words", "b_words"))
-    return pairs.filter(inter * den >= union * num).select(
-        F.col("a_title").alias("title_a"), F.col("b_title").alias("title_b"),
-        (inter.cast("double") / union.cast("double")).alias("similarity"))
+        F.transform(F.array_sort(F.collect_list(F.struct("df", "word"))), lambda x: x["word"]).alias("_order"))
+    keys = _meeting_keys(ordered, num, den)
+    # The smaller title of a pair names the sizes in the order in which the larger one expects them.
+    size, partner = F.col("n"), F.coalesce("partner", F.lit(0))
+    small = keys.filter((partner == 0) | (size <= partner)).select(
+        "key", F.when(partner > 0, size).otherwise(0).alias("less"), partner.alias("more"), F.col("title").alias("_a"))
+    large = keys.filter((partner == 0) | (size >= partner)).select(
+        "key", partner.alias("less"), F.when(partner > 0, size).otherwise(0).alias("more"), F.col("title").alias("_b"))
+    met = small.join(large, ["key", "less", "more"]).filter(F.col("_a") != F.col("_b"))
+    a, b = F.split("_a", " "), F.split("_b", " ")
+    inter, union = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
+    return met.filter(inter * den >= union * num).select(
+        F.least("_a", "_b").alias("title_a"), F.greatest("_a", "_b").alias("title_b"),
+        (inter.cast("double") / union.cast("double")).alias("similarity")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -155,6 +155,14 @@ def load_funding_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_parquet(fcsv.load_funding_csv(raw), f"{folder}/startup_funding")
 
 
+def consolidate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one record per company of the funding export; lines without a permalink are set aside."""
+    folder = run_folder(spark, "consolidate_companies", data_dir)
+    raw = read_table(spark, data_dir, "funding_raw")
+    overwrite_parquet(raw.filter(fcsv.company_key().isNull()), f"{folder}/without_permalink")
+    return overwrite_parquet(fcsv.consolidate_companies(raw), f"{folder}/companies")
+
+
 PUBLISHED_REPORTS = ("funding_by_sector_country", "sentiment_distribution", "sector_trends",
                      "stage_counts", "headline_total")
 

@@ -16,3 +16,10 @@ def rating_majority_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rater agrees with the majority."""
     return rt.rater_agreement(read_table(spark, data_dir, "headline_ratings"))
+
+
+def lexicon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon labels against human majority labels, the mark a learned model must beat."""
+    return rt.lexicon_accuracy(read_table(spark, data_dir, "raw_headlines"),
+                               read_table(spark, data_dir, "headline_ratings"),
+                               read_table(spark, data_dir, "lexicon"))

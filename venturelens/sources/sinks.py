@@ -62,7 +62,7 @@ def merge_by_key(updates: DataFrame, path: str, key: str, buckets: int = 64) ->
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("_bucket")
     fresh = cut_lineage(updates.withColumn("_bucket", bucket))
     if path_exists(spark, path):
-        current = spark.read.parquet(path)
+        current = spark.read.schema(fresh.schema).parquet(path)
         touched = fresh.select("_bucket").distinct()
         kept = current.join(F.broadcast(touched), "_bucket", "left_semi") \
             .join(fresh.select(key).distinct(), key, "left_anti")
@@ -70,7 +70,7 @@ def merge_by_key(updates: DataFrame, path: str, key: str, buckets: int = 64) ->
     else:
         merged = fresh
     replace_partitions(merged, path, ["_bucket"])
-    return spark.read.parquet(path).drop("_bucket")
+    return spark.read.schema(fresh.schema).parquet(path).drop("_bucket")
 
 
 def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
