@@ -35,8 +35,8 @@ SHORT_TITLE, SHORT_GROUP, LONG_GROUP = 14, 6, 2
 
 def _fraction(threshold: float | Fraction) -> Fraction:
     frac = Fraction(threshold).limit_denominator(10_000)
-    if not 0 < frac <= 1:
-        raise ValueError("threshold must be in (0, 1]")
+    if not Fraction(1, 2) <= frac <= 1:
+        raise ValueError("threshold must be from 0.5 to 1")
     return frac
 
 
@@ -48,22 +48,28 @@ def title_nodes(raw: DataFrame) -> DataFrame:
     return forms.withColumn("words", F.array_distinct(F.split("title", " ")))
 
 
-def _word_groups(words: Column, size: int) -> Column:
-    """All groups of ``size`` words in their given order, each joined by spaces."""
-    groups = F.transform(words, lambda word, i: F.struct(i.alias("last"), word.alias("text")))
-    for _ in range(size - 1):
+def _word_pairs(words: Column) -> Column:
+    """All pairs of words in their given order, joined by a space."""
+    return F.flatten(F.transform(words, lambda first, i: F.transform(
+        F.slice(words, i + 2, F.size(words)), lambda second: F.concat_ws(" ", first, second))))
+
+
+def _all_but(words: Column, left_out: int) -> Column:
+    """All groups that remain when ``left_out`` words are left out, each joined by spaces."""
+    groups = F.array(F.struct(F.lit(0).alias("at"), words.alias("kept")))
+    for _ in range(left_out):  # leave words out from left to right, so that no group comes twice
         groups = F.flatten(F.transform(groups, lambda group: F.transform(
-            F.slice(words, group["last"] + 2, F.size(words)),
-            lambda word, i: F.struct((group["last"] + 1 + i).alias("last"),
-                                     F.concat_ws(" ", group["text"], word).alias("text")))))
-    return F.transform(groups, lambda group: group["text"])
+            F.filter(F.sequence(F.lit(0), F.size(group["kept"]) - 1), lambda i: i >= group["at"]),
+            lambda i: F.struct(i.alias("at"), F.concat(F.slice(group["kept"], 1, i), F.slice(
+                group["kept"], i + 2, F.size(group["kept"]))).alias("kept")))))
+    return F.transform(groups, lambda group: F.array_join(group["kept"], " "))
 
 
 def _meeting_keys(ordered: DataFrame, num: int, den: int) -> DataFrame:
     """``title, n, partner, key``: where near copies meet, from titles' words, rarest first.
 
     ``partner`` is the size of the other title.  Long titles have too many partner sizes
-    and word groups, so they meet on ``LONG_GROUP`` words whatever the size (``partner``
+    and word groups, so they meet on pairs of words whatever the size (``partner``
     NULL), as do short ones that could be like a long one.
     """
     sized = ordered.withColumn("n", F.size("_order"))
@@ -72,10 +78,14 @@ def _meeting_keys(ordered: DataFrame, num: int, den: int) -> DataFrame:
         fewest, F.least(F.floor(n * den / num).cast("int"), F.lit(SHORT_TITLE)))))
     long = sized.filter(n * den > SHORT_TITLE * num).withColumn("partner", F.lit(None).cast("int"))
     shared = F.coalesce(F.ceil((n + F.col("partner")) * num / (num + den)).cast("int"), fewest)
-    size = F.least(shared, F.when(F.col("partner").isNull(), F.lit(LONG_GROUP)).otherwise(F.lit(SHORT_GROUP)))
-    prefix = F.slice("_order", 1, n - shared + size)
-    groups = F.coalesce(*[F.when(size == k, _word_groups(prefix, k)) for k in range(1, SHORT_GROUP + 1)])
-    return short.unionByName(long).select("title", "n", "partner", F.explode(groups).alias("key"))
+    size = F.when(F.col("partner").isNull(), F.lit(LONG_GROUP)).otherwise(F.least(shared, F.lit(SHORT_GROUP)))
+    # A column of its own, because the word groups refer to it many times.
+    rare = short.unionByName(long).select("title", "n", "partner", (n - shared).alias("_other"),
+                                          F.slice("_order", 1, n - shared + size).alias("_rare"))
+    most = SHORT_TITLE - SHORT_TITLE * num // den
+    groups = F.when(F.col("partner").isNull(), _word_pairs(F.col("_rare"))).otherwise(F.coalesce(*[
+        F.when(F.col("_other") == k, _all_but(F.col("_rare"), k)) for k in range(most + 1)]))
+    return rare.select("title", "n", "partner", F.explode(groups).alias("key"))
 
 
 def near_duplicate_titles(raw: DataFrame, threshold: float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
