@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import re
 
 import pandas as pd
@@ -92,3 +93,22 @@ def test_near_duplicates_and_stories_match_brute_force(spark, data_root, folder)
             parent[max(ra, rb)] = min(ra, rb)
     stories = {r.title: r.story for r in story_clusters(raw).collect()}
     assert stories == {k: find(k) for k in forms}
+
+
+def test_near_duplicates_of_every_length_match_brute_force(spark):
+    # Made-up titles for the test, each with copies in which a few words come or go.
+    rng, titles = random.Random(3), set()
+    for size in (1, 2, 4, 9, 11, 12, 13, 14, 15, 16, 18, 25, 40) * 3:
+        words = [f"w{rng.randrange(60)}" for _ in range(size)]
+        for changes in range(4):
+            copy = list(words)
+            for _ in range(changes):
+                if rng.random() < 0.5 and len(copy) > 1:
+                    copy.pop(rng.randrange(len(copy)))
+                else:
+                    copy.insert(rng.randrange(len(copy) + 1), f"w{rng.randrange(60)}")
+            titles.add(" ".join(copy))
+    expected, _ = brute_pairs(titles)
+    got = [(r.title_a, r.title_b) for r in near_duplicate_titles(
+        spark.createDataFrame([(t,) for t in titles], "title string")).collect()]
+    assert len(got) == len(expected) > 50 and set(got) == expected.keys()
