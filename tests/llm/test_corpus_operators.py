@@ -21,7 +21,7 @@ from venturelens.llm.pieces import decode_segmentations, sample_segmentations
 from venturelens.llm.pseudonyms import pseudonymise
 from venturelens.llm.quality import fit_quality, score_quality
 from venturelens.llm.sharding import kd_shards
-from venturelens.llm.syncmers import compare_edited
+from venturelens.llm.syncmers import compare_edited, likeness, with_sketch
 from venturelens.llm.toxicity import DRIFT, fit_toxicity, maximal_segments, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, score double"
@@ -208,6 +208,24 @@ def test_edited_texts_stay_close(docs, none):
     assert compare_edited(none).count() == 0
 
 
+def _likeness(spark, pairs):
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, a string, b string")
+    both = with_sketch(with_sketch(rows, "a", "x"), "b", "y")
+    return [r[0] for r in both.orderBy("i").select(likeness(F.col("x"), F.col("y"))).collect()]
+
+
+def test_likeness_sees_every_passage_and_its_place(spark):
+    # Texts of invented words.
+    words = [f"w{i}" for i in range(8000)]
+    text, other = " ".join(words), [f"v{i}" for i in range(8000)]
+    replaced = " ".join([*words[:4000], *other[:100], *words[4100:]])
+    moved = " ".join([*words[:1000], *words[1500:6000], *words[1000:1500], *words[6000:]])
+    shared = " ".join([*other[:7000], *words[3000:3100], *other[7000:]])
+    got = _likeness(spark, [(text, text), (text, replaced), (text, moved), (text, shared), (text, text + " " + text)])
+    assert got[0] == 1 and 0.97 < got[1] < 1 and 0.8 < got[2] < 0.98 and 0.005 < got[3] < 0.03
+    assert 0.6 < got[4] < 0.7  # a repeated text is not the same as a single one
+
+
 def test_pseudonyms_keep_format_and_links(spark, none):
     # The numbers and addresses below are invented.
     rows = [(1, "a 4532015112830366 b 10.2.3.4, 2024-02-29 c jo.81@mail7.example.com"), (2, "4532-0151-1283-0366 +1 (017) 555-7713"),

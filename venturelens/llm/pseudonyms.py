@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venturelens.llm.text import let
+
 ROUNDS = 4  # each changes both halves
 EMAIL = r"(?<![\w.%+@-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 NUMBERS = {
@@ -34,15 +36,10 @@ def _digest(*parts: Column | str) -> Column:
     return F.sha2(F.concat_ws("|", *[p.cast("string") if isinstance(p, Column) else F.lit(p) for p in parts]), 256)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _feistel(left: Column, right: Column, mix: Callable[[Column, Column, Column, int], Column]) -> Column:
     """Rounds that change each half by ``mix(half, other half, round, side)``; a struct ``l, r``."""
     def step(state: Column, i: Column) -> Column:
-        return _let(mix(state["l"], state["r"], 2 * i, 0), lambda l: F.struct(
+        return let(mix(state["l"], state["r"], 2 * i, 0), lambda l: F.struct(
             l.alias("l"), mix(state["r"], l, 2 * i + 1, 1).alias("r")))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(left.alias("l"), right.alias("r")), step)
@@ -60,11 +57,11 @@ def permute_text(value: Column, key: str, kind: str) -> Column:
 
             return F.array_join(F.transform(F.split(half, ""), turn), "")
 
-        return _let(_digest(key, kind, i, other), moved)
+        return let(_digest(key, kind, i, other), moved)
 
     middle = F.floor(F.length(value) / 2).cast("int")
     done = _feistel(F.substring(value, F.lit(1), middle), F.substring(value, middle + 1, F.length(value)), shift)
-    return _let(done, lambda d: F.concat(d["l"], d["r"]))
+    return let(done, lambda d: F.concat(d["l"], d["r"]))
 
 
 def permute_number(high: Column, low: Column, radices: tuple[int, int], key: str, kind: str) -> Column:
@@ -88,7 +85,7 @@ def digits_of(value: Column) -> Column:
 
 def refill(value: Column, digits: Column) -> Column:
     """Put other digits into the places of a value's own, so that separators don't matter."""
-    return _let(digits, lambda new: F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.when(
+    return let(digits, lambda new: F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.when(
         F.substring(value, i, F.lit(1)).between("0", "9"),
         F.substring(new, F.length(digits_of(F.substring(value, F.lit(1), i))), F.lit(1)))
         .otherwise(F.substring(value, i, F.lit(1)))), ""))
@@ -96,7 +93,7 @@ def refill(value: Column, digits: Column) -> Column:
 
 def _card(found: Column, key: str) -> Column:
     digits = digits_of(found)
-    new = _let(permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card"), lambda body: F.concat(
+    new = let(permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card"), lambda body: F.concat(
         body, ((10 - luhn_sum(body, doubled=1) % 10) % 10).cast("string")))
     return F.when(luhn_sum(digits, doubled=0) % 10 == 0, refill(found, new))
 
@@ -105,7 +102,7 @@ def _ip(found: Column, key: str) -> Column:
     part = F.transform(F.split(found, r"\."), lambda o: o.cast("int"))
     new = permute_number(F.get(part, F.lit(0)) * 256 + F.get(part, F.lit(1)),
                          F.get(part, F.lit(2)) * 256 + F.get(part, F.lit(3)), (65536, 65536), key, "ip")
-    return F.when(F.array_max(part) <= 255, _let(new, lambda n: F.concat_ws(".", *[o.cast("string") for o in (
+    return F.when(F.array_max(part) <= 255, let(new, lambda n: F.concat_ws(".", *[o.cast("string") for o in (
         F.floor(n["l"] / 256), n["l"] % 256, F.floor(n["r"] / 256), n["r"] % 256)])))
 
 
@@ -115,7 +112,7 @@ def _date(found: Column, key: str) -> Column:
         day = F.date_diff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), start)
         size = DAY_RADICES[1]
         new = permute_number(F.floor(day / size), day % size, DAY_RADICES, key, "date")
-        changed = _let(new, lambda n: F.date_format(F.date_add(start, (n["l"] * size + n["r"]).cast("int")), layout))
+        changed = let(new, lambda n: F.date_format(F.date_add(start, (n["l"] * size + n["r"]).cast("int")), layout))
         return F.when(day.between(0, DAY_RADICES[0] * size - 1), changed)
 
     # In dates with slashes the first number is the month unless only the day fits there.

@@ -3,36 +3,49 @@
 A text is a sequence of words.  Of all runs of K words, those are anchors whose smallest
 inner run of S words (by hash) lies at their start or end: closed syncmers (Edgar, PeerJ
 2021).  Whether a run is an anchor depends on nothing around it, so the same passage gives
-the same anchors in every text, at the same distances.  A fingerprint keeps the anchors
-with the smallest hashes, which makes the share of common anchors comparable between
-texts of any length.
+the same anchors in every text, at the same distances.  A fingerprint holds every anchor
+with the position of its first word, so it shows which passages two texts share, where
+they stand, and whether they come in the same order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venturelens.llm.text import let
 from venturelens.llm.thresholds import small_side
 from venturelens.session import cut_lineage
 
 K, S = 6, 2
-# Anchors in a fingerprint, each written as eight hex digits.
-KEPT = 48
 # Words longer than this count as several, so that text without spaces has words too.
 PIECE = r"[^\x20\x09-\x0D]{1,16}"
 # Neighbouring documents handled together, and the id ranges that even them out.
 RUN, RANGES = 2_000, 256
 
 
+def _pack(high: Column, low: Column) -> Column:
+    """Two 32-bit numbers as one long that sorts by the first, then the second."""
+    return F.shiftleft(high, 32).bitwiseOR(low.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
+def _high(packed: Column) -> Column:
+    return F.shiftright(packed, 32)
+
+
+def _low(packed: Column) -> Column:
+    return F.shiftright(F.shiftleft(packed, 32), 32)
+
+
 def with_sketch(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add array ``out``: the smallest distinct anchor hashes of column ``text``, ascending.
+    """Add array ``out``: hash and word position of every anchor of column ``text``, in text order.
 
-    A text too short to have an anchor is matched by its words, one without words by a
-    single anchor of its own.  Every intermediate array is a column that later steps refer to more
-    than once, which keeps Spark from computing it anew for each element.
+    A text too short to have an anchor is matched by its words.  Every intermediate array is
+    a column that later steps refer to more than once, which keeps Spark from computing it
+    anew for each element.
     """
     words, inner = F.col("_words"), F.col("_inner")
     hashed = df.withColumn("_words", F.transform(F.regexp_extract_all(text, F.lit(PIECE), 0), lambda w: F.xxhash64(w)))
@@ -42,22 +55,56 @@ def with_sketch(df: DataFrame, text: str, out: str) -> DataFrame:
     closed = F.filter(F.sequence(F.lit(0), F.size(inner) - 1 - span), lambda i: F.least(
         F.get(inner, i), F.get(inner, i + span)) <= reduce(F.least, [F.get(inner, i + j) for j in range(1, span)]))
     chosen = paired.withColumn("_closed", closed)
-    anchors = F.when(F.size("_closed") > 0, F.transform("_closed", lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(K)]))) \
-        .when(F.size(words) > 0, words).otherwise(F.array(F.lit(0).cast("long")))
-    short = F.transform(anchors, lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF)))
-    return chosen.withColumn(out, F.slice(F.sort_array(F.array_distinct(short)), 1, KEPT))\
-        .drop("_words", "_inner", "_closed")
+    anchors = F.when(F.size("_closed") > 0, F.transform("_closed", lambda i: _pack(
+        F.xxhash64(*[F.get(words, i + j) for j in range(K)]), i))).otherwise(F.transform(words, _pack))
+    return chosen.withColumn(out, anchors).drop("_words", "_inner", "_closed")
+
+
+def _numbered(hashes: Column) -> Column:
+    """Make repeats differ: the n-th occurrence of a hash gets the same new value in every text."""
+    def number(ordered: Column, repeats: Column) -> Column:
+        # Equal hashes stand together, so how many come before one is found by halving.
+        steps = F.transform(F.sequence(F.floor(F.log2(repeats)).cast("int"), F.lit(0), F.lit(-1)),
+                            lambda e: F.pow(F.lit(2), e).cast("int"))
+
+        def again(packed: Column, i: Column, steps: Column) -> Column:
+            before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+                _high(F.get(ordered, i - n - step)) == _high(packed), n + step).otherwise(n))
+            return let(before, lambda n: _pack(_low(packed), F.when(n == 0, _high(packed)).otherwise(
+                F.xxhash64(_high(packed), n))))
+
+        return let(steps, lambda known: F.transform(F.sort_array(F.transform(
+            ordered, lambda packed, i: again(packed, i, known))), _low))
+
+    return let(hashes, lambda h: let(F.size(h) - F.size(F.array_distinct(h)), lambda repeats: F.when(
+        repeats == 0, h).otherwise(let(F.sort_array(F.transform(h, _pack)), lambda ordered: number(ordered, repeats)))))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of anchors that two texts have in common, estimated from their sketches, 0 to 1."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    both = F.size(F.array_intersect(F.array_intersect(a, b), smallest))
-    return 2 * both / (F.size(smallest) + both)
+    """Share of anchors that two texts have in common, 0 to 1, lowered where their order differs.
+
+    Common anchors are ranked by position in either text.  Their mean difference in rank,
+    as a part of their number, is taken off: nothing for the same order, half for the reverse.
+    """
+    def ranked(common: Column) -> Column:
+        return F.sort_array(F.transform(common, _pack))
+
+    def share(keys: Column) -> Column:
+        both = F.struct(F.array_intersect(keys["a"], keys["b"]).alias("a"), F.array_intersect(keys["b"], keys["a"]).alias("b"))
+        return let(both, lambda common: F.when(F.size(common["a"]) == 0, 0.0).otherwise(
+            2 * (F.size(common["a"]) - moved(common) / F.size(common["a"])) / (F.size(keys["a"]) + F.size(keys["b"]))))
+
+    def moved(common: Column) -> Column:
+        return F.when(common["a"] == common["b"], F.lit(0).cast("long")).otherwise(F.aggregate(
+            F.zip_with(ranked(common["a"]), ranked(common["b"]), lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda n, d: n + d))
+
+    keys = F.struct(_numbered(F.transform(a, _high)).alias("a"), _numbered(F.transform(b, _high)).alias("b"))
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(let(keys, share))
 
 
 def sketch_text(sketch: Column) -> Column:
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    """Sixteen hex digits for each anchor: eight of its hash, eight of its position."""
+    return F.array_join(F.transform(sketch, lambda packed: F.lpad(F.lower(F.hex(packed)), 16, "0")), "")
 
 
 def _run(doc_id: Column, bounds: list[int], parts: int) -> Column:
@@ -69,12 +116,13 @@ def _run(doc_id: Column, bounds: list[int], parts: int) -> Column:
     return at.cast("long") * parts + F.least(F.greatest(F.floor(inside * parts), F.lit(0)), F.lit(parts - 1))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, add: Callable[[DataFrame], DataFrame], columns: list[str]) -> DataFrame:
     """Add ``next_<column>``: the values of the document with the next larger ``doc_id``.
 
     After the last document comes the first.  Documents are dealt into short runs of
     neighbouring ids, each with a copy of the next run's first document, so texts are
-    shuffled once and no task holds more than a run.
+    shuffled once and no task holds more than a run.  ``add`` makes further columns from
+    the dealt documents, which so need not be shuffled.
     """
     n, bounds = docs.agg(F.count("doc_id"), F.percentile_approx(
         "doc_id", [i / RANGES for i in range(RANGES)], 10_000)).first()
@@ -85,8 +133,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     last = F.max("_run").over(Window.partitionBy())
     before = cut_lineage(firsts.select("_first", F.coalesce(F.lag("_run").over(order), last).alias("_before")))
     heads = dealt.join(small_side(before), F.col("doc_id") == F.col("_first")) \
-        .select("doc_id", *columns, F.col("_before").alias("_run"), F.lit(1).alias("_copy"))
-    rows = dealt.select("doc_id", *columns, "_run", F.lit(0).alias("_copy")).unionByName(heads)
+        .select(*docs.columns, F.col("_before").alias("_run"), F.lit(1).alias("_copy"))
+    rows = add(dealt.withColumn("_copy", F.lit(0)).unionByName(heads).repartition("_run"))
     follow = Window.partitionBy("_run").orderBy("_copy", "doc_id")
     return rows.select("*", *[F.lead(c).over(follow).alias(f"next_{c}") for c in columns]) \
         .filter("_copy = 0").drop("_copy", "_run")
@@ -101,7 +149,7 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     equal fingerprints; a single document follows itself.  No rows give no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = with_next(with_sketch(texts, "text", "sketch"), ["text", "sketch"])
+    rows = with_next(texts, lambda dealt: with_sketch(dealt, "text", "sketch"), ["text", "sketch"])
     quarter = F.floor(F.char_length("text") / 4).cast("int")
     edited = rows.select("doc_id", "sketch", "next_sketch", F.char_length("text").cast("long").alias("n_chars"), F.concat(
         F.substring("text", F.lit(1), F.char_length("text") - quarter),
