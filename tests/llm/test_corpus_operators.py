@@ -226,6 +226,14 @@ def test_likeness_sees_every_passage_and_its_place(spark):
     assert 0.6 < got[4] < 0.7  # a repeated text is not the same as a single one
 
 
+def test_short_edited_texts_stay_close(spark):
+    rng = random.Random(6)  # texts of invented words
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n)) for n in [*range(5, 21), *range(28, 45)] for _ in range(8)]
+    rows = compare_edited(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts) and all(r.near_next < 0.1 for r in rows)
+    assert all(r.near_edited >= (0.5 if len(texts[r.doc_id].split()) <= 20 else 0.2) for r in rows)
+
+
 def test_pseudonyms_keep_format_and_links(spark, none):
     # The numbers and addresses below are invented.
     rows = [(1, "a 4532015112830366 b 10.2.3.4, 2024-02-29 c jo.81@mail7.example.com"), (2, "4532-0151-1283-0366 +1 (017) 555-7713"),

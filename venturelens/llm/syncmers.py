@@ -5,7 +5,8 @@ inner run of S words (by hash) lies at their start or end: closed syncmers (Edga
 2021).  Whether a run is an anchor depends on nothing around it, so the same passage gives
 the same anchors in every text, at the same distances.  A fingerprint holds every anchor
 with the position of its first word, so it shows which passages two texts share, where
-they stand, and whether they come in the same order.
+they stand, and whether they come in the same order.  Short texts have few such runs or
+none, so each of their words is an anchor too, and two short texts are compared by those.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from venturelens.llm.thresholds import small_side
 from venturelens.session import cut_lineage
 
 K, S = 6, 2
+# Texts of at most so many words have word anchors besides.  Longer ones always have syncmers.
+SHORT = 32
+# Marks word anchors in a fingerprint, as the highest bit of the position.
+WORD_ANCHOR = 1 << 31
 # Words longer than this count as several, so that text without spaces has words too.
 PIECE = r"[^\x20\x09-\x0D]{1,16}"
 # Neighbouring documents handled together, and the id ranges that even them out.
@@ -41,11 +46,11 @@ def _low(packed: Column) -> Column:
 
 
 def with_sketch(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add array ``out``: hash and word position of every anchor of column ``text``, in text order.
+    """Add struct ``out``: hash and word position of every anchor of column ``text``, in text order.
 
-    A text too short to have an anchor is matched by its words.  Every intermediate array is
-    a column that later steps refer to more than once, which keeps Spark from computing it
-    anew for each element.
+    Field ``runs`` has the syncmers and ``words`` the word anchors, NULL for long texts.
+    Every intermediate array is a column that later steps refer to more than once, which
+    keeps Spark from computing it anew for each element.
     """
     words, inner = F.col("_words"), F.col("_inner")
     hashed = df.withColumn("_words", F.transform(F.regexp_extract_all(text, F.lit(PIECE), 0), lambda w: F.xxhash64(w)))
@@ -55,9 +60,10 @@ def with_sketch(df: DataFrame, text: str, out: str) -> DataFrame:
     closed = F.filter(F.sequence(F.lit(0), F.size(inner) - 1 - span), lambda i: F.least(
         F.get(inner, i), F.get(inner, i + span)) <= reduce(F.least, [F.get(inner, i + j) for j in range(1, span)]))
     chosen = paired.withColumn("_closed", closed)
-    anchors = F.when(F.size("_closed") > 0, F.transform("_closed", lambda i: _pack(
-        F.xxhash64(*[F.get(words, i + j) for j in range(K)]), i))).otherwise(F.transform(words, _pack))
-    return chosen.withColumn(out, anchors).drop("_words", "_inner", "_closed")
+    runs = F.coalesce(F.transform("_closed", lambda i: _pack(
+        F.xxhash64(*[F.get(words, i + j) for j in range(K)]), i)), F.array().cast("array<bigint>"))
+    single = F.when(F.size(words) <= SHORT, F.transform(words, _pack))
+    return chosen.withColumn(out, F.struct(runs.alias("runs"), single.alias("words"))).drop("_words", "_inner", "_closed")
 
 
 def _numbered(hashes: Column) -> Column:
@@ -85,7 +91,13 @@ def likeness(a: Column, b: Column) -> Column:
 
     Common anchors are ranked by position in either text.  Their mean difference in rank,
     as a part of their number, is taken off: nothing for the same order, half for the reverse.
+    Two short texts are compared by their words, all others by syncmers.
     """
+    short = a["words"].isNotNull() & b["words"].isNotNull()
+
+    def hashes(sketch: Column) -> Column:
+        return _numbered(F.transform(F.when(short, sketch["words"]).otherwise(sketch["runs"]), _high))
+
     def ranked(common: Column) -> Column:
         return F.sort_array(F.transform(common, _pack))
 
@@ -98,13 +110,17 @@ def likeness(a: Column, b: Column) -> Column:
         return F.when(common["a"] == common["b"], F.lit(0).cast("long")).otherwise(F.aggregate(
             F.zip_with(ranked(common["a"]), ranked(common["b"]), lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda n, d: n + d))
 
-    keys = F.struct(_numbered(F.transform(a, _high)).alias("a"), _numbered(F.transform(b, _high)).alias("b"))
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(let(keys, share))
+    empty = short & (F.size(a["words"]) == 0) & (F.size(b["words"]) == 0)
+    return F.when(empty, 1.0).otherwise(let(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), share))
 
 
 def sketch_text(sketch: Column) -> Column:
-    """Sixteen hex digits for each anchor: eight of its hash, eight of its position."""
-    return F.array_join(F.transform(sketch, lambda packed: F.lpad(F.lower(F.hex(packed)), 16, "0")), "")
+    """Sixteen hex digits for each anchor: eight of its hash, eight of its position.
+
+    Word anchors come last; their positions count from 80000000.
+    """
+    words = F.transform(F.coalesce(sketch["words"], F.array().cast("array<bigint>")), lambda w: w.bitwiseOR(F.lit(WORD_ANCHOR)))
+    return F.array_join(F.transform(F.concat(sketch["runs"], words), lambda packed: F.lpad(F.lower(F.hex(packed)), 16, "0")), "")
 
 
 def _run(doc_id: Column, bounds: list[int], parts: int) -> Column:
