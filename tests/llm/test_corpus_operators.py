@@ -258,6 +258,17 @@ def test_pages_are_laid_out(spark):
     assert {r.page_id: r.text for r in extract_text(rows).collect()} == {1: None, 2: "", 3: "plain < text", 4: "deep"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>x</title><h1>A</h1><p>text", "A\n\ntext"),
+    ("<html><head><meta charset=utf-8>\n<title>x</title>\nplain <b>text</b>", "plain text"),
+    ("<div>before<tr><td>a<td>b<tr><td>cc<td>d</td></tr>after</div>", "before\na   b\ncc  d\nafter"),
+    ("<ul><li><td>a</td> <td>b</td></ul>end", "- a  b\n\nend"),
+    ("one <svg width='1'/>two<p>three <svg><text>no</text></svg>four", "one two\n\nthree four"),
+])
+def test_loose_markup_loses_no_text(page, text):
+    assert visible_text(page) == text
+
+
 def test_stages_keep_columns_and_one_copy(spark, docs):
     twice = docs.unionByName(docs)
     kept = stages.drop_exact_copies(spark, twice, "").cache()

@@ -2,7 +2,7 @@
 
 Tags are read in one pass with the open elements on a stack.  End tags that HTML lets
 authors leave out are implied by what follows (a paragraph ends where a block starts, a
-cell where the next one does).  Scripts, styles, page heads and elements that are hidden by
+cell where the next one does, the page head at the first thing that can't stand in it).  Scripts, styles, page heads and elements that are hidden by
 attribute or inline style emit nothing.  Everything else is kept: blocks stand on lines of
 their own, paragraphs have space around them, list items carry markers and indentation,
 and table cells are padded to columns.
@@ -27,6 +27,9 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 RAW = frozenset(("script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "noembed", "noframes"))
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
 SPACED = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "blockquote", "pre", "table", "figure"))
+# Elements of the page head; anything else begins the body.
+HEAD = frozenset(("head", "html", "base", "basefont", "bgsound", "link", "meta", "title", "noscript", "noframes", "style", "script",
+                  "template"))
 BLOCKS = SPACED | frozenset((
     "address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer",
     "form", "header", "hgroup", "hr", "html", "legend", "li", "main", "menu", "nav", "option", "search", "section", "summary"))
@@ -42,9 +45,13 @@ _P_SCOPE = ("td", "th", "table", "button", "li", "caption")
 
 
 class Box:
-    """Lines of one block container; inline text gathers until a line ends."""
+    """Lines of one block container; inline text gathers until a line ends.
 
-    def __init__(self) -> None:
+    A table's rows are laid out when it closes, cells elsewhere as soon as something follows.
+    """
+
+    def __init__(self, table: bool = False) -> None:
+        self.table = table
         self.lines: list[str] = []
         self.inline: list[str] = []
         self.gap = False
@@ -52,7 +59,14 @@ class Box:
         self.items = 0
         self.mark = ""
 
+    def end_rows(self) -> None:
+        if self.rows and not self.table:
+            rows, self.rows = self.rows, []
+            self.add(_aligned(rows))
+
     def text(self, data: str, keep: bool) -> None:
+        if self.rows and not data.isspace():
+            self.end_rows()
         if keep:
             first, *rest = data.split("\n")
             self.inline.append(first)
@@ -63,6 +77,7 @@ class Box:
             self.inline.append(_SPACE.sub(" ", data))
 
     def end_line(self, keep: bool = False) -> None:
+        self.end_rows()
         line = "".join(self.inline)
         self.inline.clear()
         if not keep:
@@ -140,6 +155,8 @@ def visible_text(page: str | None) -> str | None:
     while at < len(page):
         token = _TOKEN.search(page, at)
         data = page[at:token.start() if token else len(page)]
+        if hidden and open_[-1][0] == "head" and data.strip(" \t\n\r\f"):
+            close(len(open_) - 1)
         if data and not hidden:
             boxes[-1].text(unescape(data), pre > 0)
         if not token:
@@ -154,6 +171,11 @@ def visible_text(page: str | None) -> str | None:
             if found is not None:
                 close(found)
             continue
+        if hidden and open_[-1][0] == "head":
+            if tag not in HEAD:
+                close(len(open_) - 1)
+            elif tag in ("head", "html"):
+                continue
         if tag in IMPLIED:
             found = innermost(*IMPLIED[tag])
             if found is not None:
@@ -163,6 +185,8 @@ def visible_text(page: str | None) -> str | None:
             if found is not None:
                 close(found)
         if tag in RAW:  # their content is no markup and never shown
+            if tag == "svg" and attributes.endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
@@ -185,7 +209,9 @@ def visible_text(page: str | None) -> str | None:
                                                       or style and _HIDDEN_STYLE.search(style[1])))
         own = None
         if not hides and tag in ("td", "th", "table", "li", "dd", "blockquote"):
-            own = Box()
+            own = Box(tag == "table")
+            if tag in ("td", "th") and "".join(box.inline).strip():
+                box.end_line()
             if tag == "li":
                 around = innermost(("ul", "ol", "menu"))
                 box.items = box.items + 1 if around is not None and open_[around][0] == "ol" else 0
