@@ -250,6 +250,26 @@ def test_pseudonyms_keep_format_and_links(spark, none):
     assert pseudonymise(none, "secret").count() == 0
 
 
+def test_national_phones_and_short_dates_get_pseudonyms(spark):
+    # All numbers and dates are invented.
+    values = ["(555) 010-1234", "555-010-1234", "555.010.1234", "1-555-010-1234", "+1 (555) 010-1234", "030 5550 1234", "0155/5501234",
+              "3/4/2024", "03/04/2024", "31.12.2024", "1.2.2024", "2024/3/4", "3-4-2024"]
+    plain = ["version 1.2.3", "31.31.2024", "10 200 3000", "ratio 3/4", "pages 100-200", "5550101234567"]
+    docs = spark.createDataFrame([(i, f"on {v}.") for i, v in enumerate(values + plain)], "doc_id long, text string")
+    got = [r for r in pseudonymise(docs, "secret").orderBy("doc_id").collect()]
+    new = [r.text[3:-1] for r in got]
+    assert [r.replaced for r in got] == [1] * len(values) + [0] * len(plain) and new[len(values):] == plain
+
+    def digits(text):
+        return "".join(c for c in text if c.isdigit())
+
+    assert len({digits(v)[-10:] for v in new[:5]}) == 1  # one number, however it is written
+    for old, changed in zip(values[:7], new):
+        assert [c for c in old if not c.isdigit()] == [c for c in changed if not c.isdigit()] and len(old) == len(changed)
+    month, day, year = map(int, new[7].split("/"))
+    assert new[8] == f"{month:02}/{day:02}/{year}" and new[11] == f"{year}/{month}/{day}" and new[12] == f"{month}-{day}-{year}"
+
+
 def test_pages_are_laid_out(spark):
     page = ("<head><title>no</title></head><h1>A &amp; B</h1><p>one<p hidden>no<ul><li>x<li>y</ul><table><tr><td>ab<td>1<tr><td>c"
             "<td>2</table><div style='display:none'>no</div><script>no</script><pre>  k\n  l</pre>end")

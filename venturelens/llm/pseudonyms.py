@@ -21,9 +21,15 @@ ROUNDS = 4  # each changes both halves
 EMAIL = r"(?<![\w.%+@-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 NUMBERS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "date": r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])",
+    "date": r"(?<![\w/-])(?<!\d\.)(?:\d{4}-\d{1,2}-\d{1,2}|\d{4}/\d{1,2}/\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4}"
+            r"|\d{1,2}-\d{1,2}-\d{4})(?![\w/-]|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)",
+    # Area code and number, with or without a leading 1.
+    "national": r"(?<![\w+-])(?<!\d[. ])(?:1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
+                r"|[2-9]\d\d [2-9]\d\d[ -]\d{4})(?![\w-]|[. ]\d)",
+    # Numbers dialled with a leading 0.
+    "trunk": r"(?<![\w+.-])(?<!\d )(?:\(0[1-9]\d{0,4}\)|0[1-9]\d{0,4})(?:[ /-]\d{2,8}){1,4}(?![\w-]|[. ]\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 ANY = "|".join([EMAIL, *NUMBERS.values()])
@@ -112,11 +118,17 @@ def _date(found: Column, key: str) -> Column:
         day = F.date_diff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), start)
         size = DAY_RADICES[1]
         new = permute_number(F.floor(day / size), day % size, DAY_RADICES, key, "date")
-        changed = let(new, lambda n: F.date_format(F.date_add(start, (n["l"] * size + n["r"]).cast("int")), layout))
+        # Only dates of full length have leading zeros.
+        changed = let(new, lambda n: let(F.date_add(start, (n["l"] * size + n["r"]).cast("int")), lambda date: F.when(
+            F.length(found) == 10, F.date_format(date, layout.replace("M", "MM").replace("d", "dd")))
+            .otherwise(F.date_format(date, layout))))
         return F.when(day.between(0, DAY_RADICES[0] * size - 1), changed)
 
-    # In dates with slashes the first number is the month unless only the day fits there.
-    return F.when(found.contains("-"), within("yyyy-MM-dd")).otherwise(F.coalesce(within("MM/dd/yyyy"), within("dd/MM/yyyy")))
+    # The first number is the month, with dots the day, unless only the other fits there.
+    return F.when(found.rlike(r"^\d{4}-"), within("yyyy-M-d")).when(found.rlike(r"^\d{4}/"), within("yyyy/M/d")) \
+        .when(found.contains("."), F.coalesce(within("d.M.yyyy"), within("M.d.yyyy"))) \
+        .when(found.contains("-"), F.coalesce(within("M-d-yyyy"), within("d-M-yyyy"))) \
+        .otherwise(F.coalesce(within("M/d/yyyy"), within("d/M/yyyy")))
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -136,7 +148,10 @@ def pseudonym(found: Column, key: str) -> Column:
         F.when(found.contains("@"), F.concat(permute_text(name, key, "email"), F.lit("@"), F.substring_index(found, "@", -1)))
         .when(is_("ip"), _ip(found, key)).when(is_("date"), _date(found, key))
         .when(is_("ssn"), F.when(real, permute_text(found, key, "ssn")))
-        .when(is_("phone"), after(r"^\+\d{1,3}(?=\D)", "phone")).when(is_("card"), _card(found, key)), found)
+        .when(is_("phone"), after(r"^\+\d{1,3}(?=\D)", "phone"))
+        # Without the prefix, so that a number is linked to its international form.
+        .when(is_("national"), after(r"^(?:1[ .-])?", "phone"))
+        .when(is_("trunk") & F.length(digits_of(found)).between(9, 12), after(r"^\(?0", "phone")).when(is_("card"), _card(found, key)), found)
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
