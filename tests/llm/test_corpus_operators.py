@@ -19,7 +19,7 @@ from venturelens.llm.html import extract_text, visible_text
 from venturelens.llm.mixing import mix_sources, mixed_documents
 from venturelens.llm.pieces import decode_segmentations, sample_segmentations
 from venturelens.llm.pseudonyms import pseudonymise
-from venturelens.llm.quality import fit_quality, score_quality
+from venturelens.llm.quality import Shapes, encode_passages, fit_quality, score_quality
 from venturelens.llm.sharding import kd_shards
 from venturelens.llm.syncmers import compare_edited, likeness, with_sketch
 from venturelens.llm.toxicity import DRIFT, fit_toxicity, maximal_segments, score_toxicity
@@ -192,6 +192,12 @@ def test_quality_learns_from_labels(spark, none):
     assert score_quality(none, fit_quality(none, labels)).count() == 0
 
 
+def test_quality_reads_text_without_spaces_to_the_end():
+    clean, junk = "漢字" * 5000, "漢字" * 2500 + "#9" * 2500  # made up for the test
+    a, b = encode_passages(clean, Shapes()), encode_passages(junk, Shapes())
+    assert len(a) == len(b) == 4 and (a[0] == b[0]).all() and (a[-1] != b[-1]).any()
+
+
 def test_edited_texts_stay_close(docs, none):
     rows = {r.doc_id: r for r in compare_edited(docs).collect()}
     texts = [(i, t or "") for i, t, *_ in _corpus()]

@@ -23,6 +23,8 @@ from venturelens.llm.labels import labelled_sample
 # Labelled documents used for fitting, at most.
 MAX_LABELLED = 4_000
 PASSAGE_WORDS = 64
+# Longer words count as several, so that text without spaces has passages too.
+PIECE = 40
 # Buckets for word shapes, then: words new to the document, words equal to the one before.
 SHAPES = 96
 FEATURES = SHAPES + 2
@@ -38,16 +40,24 @@ class Shapes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        shape = word[:40]
+        shape = word
         for runs, mark in _RUNS:
             shape = runs.sub(mark, shape)
         self[word] = bucket = xxhash.xxh32_intdigest(shape) % SHAPES
         return bucket
 
 
+def pieces(text: str) -> list[str]:
+    """The words of a text, long ones in pieces of bounded length."""
+    words = text.split()
+    if max(map(len, words), default=0) <= PIECE:
+        return words
+    return [word[i:i + PIECE] for word in words for i in range(0, len(word), PIECE)]
+
+
 def encode_passages(text: str | None, shapes: Shapes) -> np.ndarray:
     """Feature rows of all passages of a text; a text without words is one row of zeros."""
-    words = (text or "").split()
+    words = pieces(text or "")
     if not words:
         return np.zeros((1, FEATURES), dtype=np.float32)
     passage = np.arange(len(words)) // PASSAGE_WORDS
