@@ -22,7 +22,7 @@ from venturelens.llm.pseudonyms import pseudonymise
 from venturelens.llm.quality import Shapes, encode_passages, fit_quality, score_quality
 from venturelens.llm.sharding import kd_shards
 from venturelens.llm.syncmers import compare_edited, likeness, with_sketch
-from venturelens.llm.toxicity import DRIFT, fit_toxicity, maximal_segments, score_toxicity
+from venturelens.llm.toxicity import DRIFT, ToxicityModel, Weights, fit_toxicity, maximal_segments, score_toxicity, toxic_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, score double"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu".split()
@@ -184,6 +184,14 @@ def test_toxicity_learns_from_labels(spark, none):
     assert score_toxicity(none, fit_toxicity(none, labels)).count() == 0 and DRIFT > 0
 
 
+def test_toxic_words_are_found_wherever_they_stand():
+    # Made-up words stand for toxic ones.
+    model = ToxicityModel({"grumbly": 9.0, "坏蛋-": 9.0})
+    for text in ("you—grumbly", "so/grumbly/too", "grum-bly", "anytextatallwithoutspaces" * 9 + "grumblyandmore", "今天天气很好" * 50 + "坏蛋你好"):
+        assert len(toxic_passages(text, model, Weights(model.weights))[1]) == 1, text
+    assert toxic_passages("今天天气很好" * 50, model, Weights(model.weights)) == (0.0, [])
+
+
 def test_quality_learns_from_labels(spark, none):
     docs, labels = _labelled(spark, lambda t: t.replace(" ", "## ", 70), "quality")
     scored = score_quality(docs, fit_quality(docs, labels)).cache()

@@ -3,7 +3,9 @@
 A word's weight is its log-odds between toxic and clean labelled documents, shrunk by a
 Dirichlet prior centred on both classes' common rate (Monroe, Colaresi and Quinn, 2008),
 less a fixed drift that makes ordinary text score below zero.  Word beginnings are
-weighed the same way, so that an inflected form never seen before counts like its stem.  One linear scan finds all
+weighed the same way, so that an inflected form never seen before counts like its stem.
+Text without spaces has no word beginnings to go by: there, character runs from every
+place are weighed, a few places counting as one word.  One linear scan finds all
 disjoint maximum-scoring segments of a text (Ruzzo and Tompa, ISMB 1999).  Extreme-value
 theory (Karlin and Altschul, PNAS 1990) says how many segments of a given score chance
 alone puts into a clean text of that length; segments expected less than once are
@@ -33,6 +35,13 @@ PRIOR_MASS, DRIFT = 20.0, 0.5
 # Lengths of the word beginnings that have weights of their own.
 STEMS = range(3, 8)
 _NOT_WORD = re.compile(r"[\W_]+")
+# Words of more letters, and those in scripts written without spaces, count as unspaced text.
+LONG = 20
+_UNSPACED = re.compile(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\U00020000-\U0003FFFF]")
+# Places in unspaced text that count as one word, and lengths of the character runs from each.
+STRIDE, GRAMS = 4, range(2, 8)
+# Begins the tokens that stand for a stretch of unspaced text.
+UNSPACED = "\x1f"
 # Distinct raw words whose weights a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -51,18 +60,50 @@ class ToxicityModel:
         return 1 / (1 + exp(-min(max(self.intercept + self.slope * log1p(evidence), -30), 30)))
 
 
-def plain(word: str) -> str:
-    """A word without case, punctuation or symbols."""
-    return _NOT_WORD.sub("", word.lower())
+def tokens(text: str) -> list[str]:
+    """The words of a text; unspaced ones give a token for every few characters."""
+    words = text.split()
+    if text.isascii() and max(map(len, words), default=0) <= LONG:
+        return words
+    out = []
+    for word in words:
+        if len(word) <= LONG and (word.isascii() or not _UNSPACED.search(word)):
+            out.append(word)
+            continue
+        for part in _NOT_WORD.split(word.lower()):
+            if len(part) > LONG or _UNSPACED.search(part):
+                out += [UNSPACED + part[i:i + STRIDE + GRAMS[-1] - 1] for i in range(0, len(part), STRIDE)]
+            elif part:
+                out.append(part)
+    return out
+
+
+def forms(token: str) -> set[str]:
+    """What a token is known by: its words and, marked by a hyphen, their beginnings.
+
+    Words joined by punctuation count one by one and as a whole.  A stretch of unspaced text
+    is known by the character runs in it, and by words that are long enough not to be chance.
+    """
+    if token.startswith(UNSPACED):
+        runs = {token[i:i + n] for i in range(1, STRIDE + 1) for n in GRAMS if i + n <= len(token)}
+        return {run + "-" for run in runs} | {run for run in runs if len(run) > STRIDE}
+    parts = [part for part in _NOT_WORD.split(token.lower()) if part]
+    words = {"".join(parts), *(part for part in parts if len(part) > 1)} - {""}
+    return words | {word[:n] + "-" for word in words for n in STEMS if n < len(word)}
+
 
+class Forms(dict):
+    """Forms of tokens, made once each."""
 
-def forms(word: str) -> list[str]:
-    """A plain word and, marked by a hyphen, its beginnings."""
-    return [word, *(word[:n] + "-" for n in STEMS if n < len(word))]
+    def __missing__(self, word: str) -> set[str]:
+        if len(self) >= REMEMBERED // 10:
+            self.clear()
+        self[word] = found = forms(word)
+        return found
 
 
 class Weights(dict):
-    """Weight of raw words, looked up once each."""
+    """Weight of tokens, looked up once each."""
 
     def __init__(self, known: dict[str, float]):
         super().__init__()
@@ -71,7 +112,7 @@ class Weights(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = weight = max(self.known.get(f, -DRIFT) for f in forms(plain(word)))
+        self[word] = weight = max((self.known.get(f, -DRIFT) for f in forms(word)), default=-DRIFT)
         return weight
 
 
@@ -100,7 +141,7 @@ def maximal_segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
 
 def toxic_passages(text: str | None, model: ToxicityModel, weights: Weights) -> tuple[float, list]:
     """Evidence and the significant passages ``(first_word, end_word, normalised_score)``."""
-    values = np.fromiter(map(weights.__getitem__, (text or "").split()), dtype=float)
+    values = np.fromiter(map(weights.__getitem__, tokens(text or "")), dtype=float)
     if not (values > 0).any():
         return 0.0, []
     chance = log(max(model.rate * len(values), 1e-9))
@@ -112,10 +153,11 @@ def toxic_passages(text: str | None, model: ToxicityModel, weights: Weights) ->
 def _word_weights(sample: DataFrame) -> dict[str, float]:
     """Words that speak for toxicity, from document counts over two folds."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Forms()
         for batch in batches:
             seen = (Counter(), Counter())
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[label == 1].update({f for w in {plain(w) for w in set(text.split())} if w for f in forms(w)})
+                seen[label == 1].update({f for w in set(tokens(text)) for f in known[w]})
             words = list(seen[0] | seen[1])
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *(
                 pa.array([s[w] for w in words], pa.int64()) for s in seen)], ["word", "clean", "toxic"])
@@ -150,7 +192,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -
         for batch in batches:
             rows = []
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                values = [weights[w] for w in text.split()]
+                values = [weights[w] for w in tokens(text)]
                 segments = maximal_segments(np.array(values, dtype=float))
                 rows.append((label, len(values), [v for v in values if v > 0], [s for _, _, s in segments]))
             yield pa.RecordBatch.from_pylist(
@@ -186,7 +228,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """One row per document: ``doc_id, score, passages``.
 
     ``score`` is the probability of the toxic label; ``passages`` lists the significant
-    ones as word positions ``first`` and ``end`` with their normalised ``score``.  NULL and
+    ones as positions ``first`` and ``end`` in ``tokens(text)`` with their normalised ``score``.  NULL and
     empty texts have no passage and the lowest probability; equal texts score the same.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
