@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from venturelens.llm.exact_dedup import exact_duplicates
 from venturelens.llm.html import extract_text
+from venturelens.llm.infilling import infill_documents, restore_documents
 from venturelens.llm.labels import held_out
 from venturelens.llm.mixing import mix_sources
 from venturelens.llm.pieces import sample_segmentations
@@ -17,7 +18,9 @@ from venturelens.llm.quality import fit_quality, score_quality
 from venturelens.llm.sharding import kd_shards
 from venturelens.llm.simhash import near_duplicates
 from venturelens.llm.syncmers import compare_edited
+from venturelens.llm.token_files import read_documents, write_token_files
 from venturelens.llm.toxicity import fit_toxicity, score_toxicity
+from venturelens.session import run_folder
 from venturelens.sources.tables import read_table
 
 
@@ -107,3 +110,22 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return extract_text(read_table(spark, data_dir, "pages"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-middle training, and what restoring it gives."""
+    done = restore_documents(infill_documents(read_table(spark, data_dir, "documents")))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+# Id that ends every document in the token files.
+END_ID = 2
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document to shard files, and say where they stand there."""
+    path = run_folder(spark, "token_files", data_dir) + "/shards"
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        write_token_files(read_table(spark, data_dir, "documents"), path, file.read(), END_ID)
+    return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
