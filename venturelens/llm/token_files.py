@@ -30,8 +30,8 @@ SHARD_TOKENS = 1 << 23
 TASK_BYTES = 1 << 26
 # Bits between two stored counts of ones.
 COUNT_EVERY = 512
-# Characters of text tokenised at a time.
-CHUNK = 1 << 22
+# Characters of text and number of new words tokenised at a time, which bounds a task's memory.
+CHUNK, NEW_WORDS = 1 << 20, 1 << 13
 # Memory for the ids of words already seen, and what a word takes there beside its characters.
 KNOWN_BYTES, WORD_BYTES = 1 << 27, 200
 # Places looked up together in a wavelet matrix.
@@ -49,7 +49,8 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        bits = max(1, int(ids.max()).bit_length()) if len(ids) else 1
+        top = int(ids.max(initial=0))
+        bits, ids = max(1, top.bit_length()), ids.astype(np.min_scalar_type(top))
         zeros, planes, counts = [], [], []
         for shift in range(bits - 1, -1, -1):
             ones = (ids >> shift & 1).astype(bool)
@@ -122,14 +123,14 @@ class WaveletMatrix:
 
     def unpack(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.size, dtype="<u4")
+        ids = np.zeros(self.size, dtype=np.min_scalar_type((1 << len(self.zeros)) - 1))
         for shift, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             ones = np.unpackbits(plane, count=self.size).astype(bool)
             before = np.empty_like(ids)
             before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | np.uint32(1 << shift)
+            before[ones] = ids[zeros:] | ids.dtype.type(1 << shift)
             ids = before
-        return ids
+        return ids.astype("<u4")
 
 
 def splits_at_spaces(tokenizer) -> bool:
@@ -154,8 +155,8 @@ class Encoder:
         self.by_word, self.known, self.held = splits_at_spaces(self.tokenizer), {}, 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [np.array(e.ids, dtype="<u4").tobytes() for i in range(0, len(texts), NEW_WORDS)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + NEW_WORDS], add_special_tokens=False)]
 
     def _words(self, text: str) -> list[str]:
         """Parts of a text that begin with a lone space; other white space stays inside a part."""
