@@ -71,6 +71,13 @@ def company_mentions(raw: DataFrame, funding: DataFrame) -> DataFrame:
     return _mentions_with_titles(raw, funding).select("batch_id", "pos", "name")
 
 
+def known_funding(funding: DataFrame) -> DataFrame:
+    """``name, total_funding``: the positive funding on record under each matching name."""
+    return funding.filter(F.col("funding_total_usd") > 0) \
+        .groupBy(company_key_name(F.col("name")).alias("name")) \
+        .agg(F.sum("funding_total_usd").alias("total_funding"))
+
+
 def company_news_sentiment(raw: DataFrame, funding: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per mentioned company: mentions, mean headline score and total positive funding.
 
@@ -81,9 +88,6 @@ def company_news_sentiment(raw: DataFrame, funding: DataFrame, lexicon: DataFram
     per_name = scored.groupBy("name").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.avg(F.col("sentiment_score").cast("double")).alias("mean_score"))
-    money = funding.filter(F.col("funding_total_usd") > 0) \
-        .groupBy(company_key_name(F.col("name")).alias("name")) \
-        .agg(F.sum("funding_total_usd").alias("total_funding"))
-    joined = per_name.join(money, "name", "left")
+    joined = per_name.join(known_funding(funding), "name", "left")
     return joined.select("name", "mentions", "mean_score",
                          F.coalesce(F.col("total_funding"), F.lit(0.0)).alias("total_funding"))

@@ -44,14 +44,15 @@ def funding_by_sector_country(funding: DataFrame) -> DataFrame:
     return valid_funding(funding).groupBy("sector", "country_code").agg(*aggs)
 
 
-def sector_trends(funding: DataFrame, start: int = 2000, end: int = 2015) -> DataFrame:
-    """Funding per founding year and sector, years ``start``..``end`` inclusive.
+def sector_trends(funding: DataFrame, start: int = 2000, end: int = 2015,
+                  sectors: Sequence[str] | None = None) -> DataFrame:
+    """Funding per founding year and chosen sector, years ``start``..``end`` inclusive.
 
-    Excludes NULL sectors and the exact value 'Other', and non-positive funding; no
-    country condition.  Years without records have no row.
+    Excludes non-positive funding and, unless ``sectors`` are named, the exact value
+    'Other'; no country condition.  Years without records have no row.
     """
-    rows = funding.filter(F.col("founded_year").between(start, end) & F.col("sector").isNotNull()
-                          & (F.col("sector") != "Other") & (F.col("funding_total_usd") > 0))
+    rows = choose_sectors(funding, sectors).filter(F.col("founded_year").between(start, end)
+                                                   & (F.col("funding_total_usd") > 0))
     return rows.groupBy("founded_year", "sector").agg(F.sum("funding_total_usd").alias("total_funding"))
 
 

@@ -81,18 +81,38 @@ def company_key() -> Column:
     return F.when(permalink != "", permalink)
 
 
-def consolidate_companies(raw: DataFrame) -> DataFrame:
-    """One typed record per company, each column from the company's last line that has it.
+# What is known of a company beside its permalink.
+COMPANY_COLUMNS = ("name", "sector", "country_code", "status", "funding_total_usd", "founded_year", *AMOUNT_COLUMNS[1:])
+
+
+def company_values(raw: DataFrame) -> DataFrame:
+    """One row per company with the last value of each column and the line that it came from.
 
-    Lines without a permalink belong to no company and are left out.
+    Such rows can be merged with those of other lines by :func:`merge_companies`.  Lines
+    without a permalink belong to no company and are left out.
     """
     status = F.lower(strip_outer(F.col("status")))
     typed = raw.select(company_key().alias("permalink"), "line_no", F.when(status != "", status).alias("status"),
                        *_typed_columns()).filter(F.col("permalink").isNotNull())
-    columns = ("name", "sector", "country_code", "status", "funding_total_usd", "founded_year", *AMOUNT_COLUMNS[1:])
-    # Lines that lack a value have no line number in the comparison, which skips them.
+    # Lines that lack a value are NULL in the comparison, which skips them.
     return typed.groupBy("permalink").agg(F.count(F.lit(1)).alias("lines"), *[
-        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("line_no"))).alias(c) for c in columns])
+        F.max(F.when(F.col(c).isNotNull(), F.struct("line_no", F.col(c).alias("value")))).alias(c)
+        for c in COMPANY_COLUMNS])
+
+
+def merge_companies(values: DataFrame) -> DataFrame:
+    """Merge rows of :func:`company_values` over different lines into one per company."""
+    return values.groupBy("permalink").agg(F.sum("lines").alias("lines"), *[F.max(c).alias(c) for c in COMPANY_COLUMNS])
+
+
+def company_records(values: DataFrame) -> DataFrame:
+    """One typed record per company."""
+    return values.select("permalink", "lines", *[F.col(f"{c}.value").alias(c) for c in COMPANY_COLUMNS])
+
+
+def consolidate_companies(raw: DataFrame) -> DataFrame:
+    """One typed record per company, each column from the company's last line that has it."""
+    return company_records(company_values(raw))
 
 
 def funding_csv_rejects(raw: DataFrame) -> DataFrame:

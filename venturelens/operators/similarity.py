@@ -40,10 +40,14 @@ def _fraction(threshold: float | Fraction) -> Fraction:
     return frac
 
 
+def normal_form(title: Column) -> Column:
+    """Lower-cased words of a title, joined by single spaces."""
+    return F.array_join(lower_words(title), " ")
+
+
 def title_nodes(raw: DataFrame) -> DataFrame:
     """Distinct non-empty normal forms of non-NULL titles, with their word sets."""
-    words = lower_words(F.col("title"))
-    forms = raw.filter(F.col("title").isNotNull()).select(F.array_join(words, " ").alias("title")) \
+    forms = raw.filter(F.col("title").isNotNull()).select(normal_form(F.col("title")).alias("title")) \
         .filter(F.col("title") != "").distinct()
     return forms.withColumn("words", F.array_distinct(F.split("title", " ")))
 
@@ -88,25 +92,37 @@ def _meeting_keys(ordered: DataFrame, num: int, den: int) -> DataFrame:
     return rare.select("title", "n", "partner", F.explode(groups).alias("key"))
 
 
-def near_duplicate_titles(raw: DataFrame, threshold: float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
-    """Every pair of different normal forms ``title_a < title_b`` with similarity >= threshold.
+def word_frequencies(nodes: DataFrame) -> DataFrame:
+    """``word, df``: in how many titles each word occurs."""
+    return nodes.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+
+
+def meeting_keys(nodes: DataFrame, frequencies: DataFrame, threshold: float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
+    """``title, n, partner, key`` of titles, for :func:`near_pairs`.
+
+    ``frequencies`` orders words from rare to common; words that it lacks count as rarest.
+    Titles can only meet when their keys were made with the same frequencies.
+    """
+    t = _fraction(threshold)
+    per_word = nodes.select("title", F.explode("words").alias("word")).join(frequencies, "word", "left")
+    ordered = per_word.groupBy("title").agg(F.transform(F.array_sort(F.collect_list(
+        F.struct(F.coalesce("df", F.lit(0)).alias("df"), "word"))), lambda x: x["word"]).alias("_order"))
+    return _meeting_keys(ordered, t.numerator, t.denominator)
+
+
+def near_pairs(smaller: DataFrame, larger: DataFrame, threshold: float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
+    """Near copies of which the title with fewer words has keys in ``smaller``, the other in ``larger``.
 
     Only titles travel to the join: their word sets are read from them again, and pairs
     that met on several keys are merged once the exact check has left few.
     """
     t = _fraction(threshold)
     num, den = t.numerator, t.denominator
-    per_word = title_nodes(raw).select("title", F.explode("words").alias("word"))
-    # Document frequency of each word over the nodes orders words from rare to common.
-    freq = per_word.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ordered = per_word.join(freq, "word").groupBy("title").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("df", "word"))), lambda x: x["word"]).alias("_order"))
-    keys = _meeting_keys(ordered, num, den)
     # The smaller title of a pair names the sizes in the order in which the larger one expects them.
     size, partner = F.col("n"), F.coalesce("partner", F.lit(0))
-    small = keys.filter((partner == 0) | (size <= partner)).select(
+    small = smaller.filter((partner == 0) | (size <= partner)).select(
         "key", F.when(partner > 0, size).otherwise(0).alias("less"), partner.alias("more"), F.col("title").alias("_a"))
-    large = keys.filter((partner == 0) | (size >= partner)).select(
+    large = larger.filter((partner == 0) | (size >= partner)).select(
         "key", partner.alias("less"), F.when(partner > 0, size).otherwise(0).alias("more"), F.col("title").alias("_b"))
     met = small.join(large, ["key", "less", "more"]).filter(F.col("_a") != F.col("_b"))
     a, b = F.split("_a", " "), F.split("_b", " ")
@@ -116,6 +132,13 @@ def near_duplicate_titles(raw: DataFrame, threshold: float | Fraction = DEFAULT_
         (inter.cast("double") / union.cast("double")).alias("similarity")).distinct()
 
 
+def near_duplicate_titles(raw: DataFrame, threshold: float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
+    """Every pair of different normal forms ``title_a < title_b`` with similarity >= threshold."""
+    nodes = title_nodes(raw)
+    keys = meeting_keys(nodes, word_frequencies(nodes), threshold)
+    return near_pairs(keys, keys, threshold)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every ``node`` of ``nodes`` with the smallest node of its component.
 

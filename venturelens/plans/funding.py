@@ -1,7 +1,12 @@
-"""Funding report jobs: each reads the tables of a data folder and returns a DataFrame."""
+"""Funding report jobs: each reads the tables of a data folder and returns a DataFrame.
+
+Reports on chosen sectors take them as ``sectors``; by default that is all but 'Other'.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from venturelens.operators import funding as fund
@@ -36,29 +41,29 @@ def sector_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return fund.sector_options(_cells(spark, data_dir))
 
 
-def sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_rollup(spark: SparkSession, data_dir: str, sectors: Sequence[str] | None = None) -> DataFrame:
     """Sector-country cells rolled up per chosen sector (default: all but Other)."""
-    return fund.sector_rollup(_cells(spark, data_dir))
+    return fund.sector_rollup(_cells(spark, data_dir), sectors)
 
 
-def country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_rollup(spark: SparkSession, data_dir: str, sectors: Sequence[str] | None = None) -> DataFrame:
     """Chosen cells rolled up per country with log10 funding."""
-    return fund.country_rollup(_cells(spark, data_dir))
+    return fund.country_rollup(_cells(spark, data_dir), sectors)
 
 
-def funding_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_kpis(spark: SparkSession, data_dir: str, sectors: Sequence[str] | None = None) -> DataFrame:
     """Total startups, total funding and average deal size of the chosen sectors."""
-    return fund.funding_kpis(fund.sector_rollup(_cells(spark, data_dir)))
+    return fund.funding_kpis(fund.sector_rollup(_cells(spark, data_dir), sectors))
 
 
-def top_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sector(spark: SparkSession, data_dir: str, sectors: Sequence[str] | None = None) -> DataFrame:
     """The chosen sector with the most funding."""
-    return fund.top_sector(fund.sector_rollup(_cells(spark, data_dir)))
+    return fund.top_sector(fund.sector_rollup(_cells(spark, data_dir), sectors))
 
 
-def sector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_ranking(spark: SparkSession, data_dir: str, sectors: Sequence[str] | None = None) -> DataFrame:
     """Chosen sectors from least to most funded."""
-    return fund.sector_ranking(fund.sector_rollup(_cells(spark, data_dir)))
+    return fund.sector_ranking(fund.sector_rollup(_cells(spark, data_dir), sectors))
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ rows it wrote, read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,12 @@ HEADLINE_JSON_SCHEMA = ("pos INT, title STRING, description STRING, sector STRIN
                         "ingested_at STRING, source STRING, url STRING, batch_id BIGINT")
 
 
-def write_headline_batches(headlines: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` by one JSON-lines file per run under ``batch_id=<run>``."""
-    replace_partitions(headlines, path, ["batch_id"], fmt="json", whole=True)
+def write_headline_batches(headlines: DataFrame, path: str, whole: bool = False) -> None:
+    """Write one JSON-lines file per run under ``batch_id=<run>``; a run written again is replaced.
+
+    Other runs at ``path`` stay, unless ``whole`` says that these are all there are.
+    """
+    replace_partitions(headlines, path, ["batch_id"], fmt="json", whole=whole)
 
 
 def read_headline_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +49,7 @@ def run_ingest(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFra
     Returns the landed headlines read back.
     """
     overwrite_parquet(ing.rejected_responses(payloads), f"{folder}/rejected")
-    write_headline_batches(ing.ingest_headlines(payloads), f"{folder}/headlines")
+    write_headline_batches(ing.ingest_headlines(payloads), f"{folder}/headlines", whole=True)
     landed = read_headline_batches(spark, f"{folder}/headlines")
     overwrite_parquet(ing.ingest_report(payloads, landed), f"{folder}/report")
     return landed
@@ -62,9 +66,10 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.ingest_report(read_table(spark, data_dir, "news_payloads"))
 
 
-def latest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest matching articles per run, as the search request returned them."""
-    return ing.latest_articles(read_table(spark, data_dir, "news_payloads"))
+def latest_articles(spark: SparkSession, data_dir: str, terms: Sequence[str] = ing.SEARCH_TERMS,
+                    n: int = ing.MOST_ARTICLES) -> DataFrame:
+    """The ``n`` newest articles per run that hold all ``terms``, as the search request returned them."""
+    return ing.latest_articles(read_table(spark, data_dir, "news_payloads"), terms, n)
 
 
 def payload_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelens.operators import companies as co
+from venturelens.operators import deals
 from venturelens.operators import funding as fund
 from venturelens.operators import headlines as hl
 from venturelens.operators import news_sentiment as ns
@@ -162,3 +163,8 @@ def sector_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly news sentiment per broad sector beside the sector's funding."""
     rollup = fund.sector_rollup(fund.funding_by_sector_country(read_table(spark, data_dir, "startup_funding")))
     return ns.sector_sentiment_trend(_raw(spark, data_dir), _lexicon(spark, data_dir), rollup)
+
+
+def reported_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funding deals that headlines report, beside the funding on record for the company."""
+    return deals.reported_deals(_raw(spark, data_dir), read_table(spark, data_dir, "startup_funding"))

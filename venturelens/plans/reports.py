@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from venturelens.operators import funding as fund
@@ -13,8 +15,8 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_sentiment")
 
 
-def _rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fund.sector_rollup(fund.funding_by_sector_country(read_table(spark, data_dir, "startup_funding")))
+def _rollup(spark: SparkSession, data_dir: str, sectors: Sequence[str] | None) -> DataFrame:
+    return fund.sector_rollup(fund.funding_by_sector_country(read_table(spark, data_dir, "startup_funding")), sectors)
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +54,16 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.approx_score_quantiles(_scored(spark, data_dir))
 
 
-def sector_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_sentiment(spark: SparkSession, data_dir: str, sectors: Sequence[str] | None = None) -> DataFrame:
     """Funding roll-up of each chosen sector with its news sentiment."""
-    return rep.sector_sentiment(_rollup(spark, data_dir), _scored(spark, data_dir))
+    return rep.sector_sentiment(_rollup(spark, data_dir, sectors), _scored(spark, data_dir))
 
 
-def market_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_divergence(spark: SparkSession, data_dir: str, sectors: Sequence[str] | None = None) -> DataFrame:
     """Sectors ranked on sentiment and funding, with emerging ones flagged."""
-    return rep.market_divergence(rep.sector_sentiment(_rollup(spark, data_dir), _scored(spark, data_dir)))
+    return rep.market_divergence(rep.sector_sentiment(_rollup(spark, data_dir, sectors), _scored(spark, data_dir)))
 
 
-def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_snapshot(spark: SparkSession, data_dir: str, sectors: Sequence[str] | None = None) -> DataFrame:
     """The whole report in one row."""
-    return rep.market_snapshot(read_table(spark, data_dir, "startup_funding"), _scored(spark, data_dir))
+    return rep.market_snapshot(read_table(spark, data_dir, "startup_funding"), _scored(spark, data_dir), sectors)
