@@ -46,8 +46,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
              - F.coalesce(F.sum("cap").over(fill.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))) \
         / F.sum("weight").over(fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     # The first source that doesn't fill up fixes the level for itself and all after it.
-    leveled = ranked.withColumn("level", level).withColumn(
-        "level", F.min(F.when(F.col("level") <= F.col("ratio"), F.struct("ratio", "source", "level"))).over(everything)["level"])
+    leveled = ranked.withColumn("level", level).withColumn("at", F.row_number().over(fill)).withColumn(
+        "level", F.min(F.when(F.col("level") <= F.col("ratio"), F.struct("at", "level"))).over(everything)["level"])
     return leveled.select("source", "source_size",
                           F.least("cap", F.coalesce(F.col("level") * F.col("weight"), "cap")).alias("target"))
 
@@ -105,7 +105,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total
     rows = cut_lineage(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                                    _place(seed, F.col(id_col)).alias("place")))
     plan = mix_plan(rows, weights, total_share, max_passes)
-    return docs.withColumn("_place", _place(seed, F.col(id_col))) \
-        .join(small_side(plan), F.col(source_col).eqNullSafe(F.col("_source"))) \
+    # The documents travel as one struct, so none of their columns clashes with the plan's.
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")) \
+        .withColumn("_place", _place(seed, F.col("_doc")[id_col])) \
+        .join(small_side(plan), F.col("_doc")[source_col].eqNullSafe(F.col("_source"))) \
         .withColumn("_pass", F.explode(F.array_repeat(F.lit(0), _passes(max_passes).cast("int")))) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+        .select("_doc.*")
