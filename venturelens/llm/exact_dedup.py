@@ -1,15 +1,15 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-Every distinct text becomes one index entry under a 64-bit hash of its normalised
-bytes.  A directory maps the leading hash bits to buckets: it starts with one bucket
-and doubles whenever a bucket holds more entries than it may and still shares its
-depth with the directory (Fagin, Nievergelt, Pippenger and Strong, TODS 1979).  Each
-task then owns a contiguous range of buckets and stores their entries in the shared
-checkpoint folder, and every row looks its entry up there.
-
-Copies merge before they are shuffled: rows are grouped on hash *and* bytes, so two
-texts that collide on the hash stay separate entries of one chain, and a text that
-fills a third of the corpus arrives as one partial row per input split.
+Texts are indexed under a 64-bit hash of their normalised bytes.  A directory maps the
+leading hash bits to buckets: it starts with one bucket and doubles whenever a bucket
+holds more hashes than it may and still shares its depth with the directory (Fagin,
+Nievergelt, Pippenger and Strong, TODS 1979).  It sends every text to its bucket, where
+texts of equal hash form a chain and copies are found by comparing bytes.  The buckets lie
+in the shared checkpoint folder in order of their hashes, and every row finds its group
+there through the directory again.
+
+Copies merge before they are shuffled, so a text that fills a third of the corpus arrives
+in its bucket as one partial row per input split.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ BUCKET_ENTRIES = 1_000_000
 SPARE_BITS, MAX_BITS = 4, 22
 
 
+def _hash(body: Column) -> Column:
+    return F.xxhash64(body)
+
+
 def _prefix(key: Column, bits: int) -> Column:
     return F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("long")
 
@@ -59,23 +63,26 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the same answer as its twin.  No rows give no rows; other columns are ignored.
     """
     body = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    rows = docs.select(F.col(id_col).alias("doc_id"), body.alias("body")).withColumn("key", F.xxhash64("body"))
-    entries = cut_lineage(rows.groupBy("key", "body")
-                          .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-                          .select("key", F.unhex(F.sha2("body", 256)).alias("digest"), "keep_id", "group_size"))
-    total = entries.count()
-    bits = min(MAX_BITS, max(0, (total // capacity).bit_length()) + SPARE_BITS)
-    cells = {r[0]: r[1] for r in entries.groupBy(_prefix(F.col("key"), bits).alias("cell"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), body.alias("body")).withColumn("key", _hash(F.col("body")))
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    rows = cut_lineage(texts.select("doc_id", "key", digest))
+    keys = rows.select("key").distinct()
+    bits = min(MAX_BITS, max(0, (rows.count() // capacity).bit_length()) + SPARE_BITS)
+    cells = {r[0]: r[1] for r in keys.groupBy(_prefix(F.col("key"), bits).alias("cell"))
              .agg(F.count(F.lit(1))).toLocalIterator()}
     directory = bucket_directory(cells, bits, capacity)
     # One slot per cell: the directory of at most 2 ** MAX_BITS numbers is all that is broadcast.
-    slots = entries.sparkSession.createDataFrame(
-        [(first, 1 << (bits - depth)) for first, depth in directory], "bucket long, width long") \
-        .select(F.explode(F.sequence("bucket", F.col("bucket") + F.col("width") - 1)).alias("cell"), "bucket")
-    index = cut_lineage(entries.withColumn("cell", _prefix(F.col("key"), bits))
-                        .join(F.broadcast(slots), "cell").drop("cell")
-                        .repartitionByRange("bucket", "key"))
-    wanted = rows.select("doc_id", "key", F.unhex(F.sha2("body", 256)).alias("digest"))
-    return wanted.join(index, ["key", "digest"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+    slots = F.broadcast(docs.sparkSession.createDataFrame(
+        [(first, 1 << (bits - depth)) for first, depth in directory], "bucket long, width long")
+        .select(F.explode(F.sequence("bucket", F.col("bucket") + F.col("width") - 1)).alias("cell"), "bucket"))
+
+    def find_bucket(held: DataFrame) -> DataFrame:
+        return held.withColumn("cell", _prefix(F.col("key"), bits)).join(slots, "cell").drop("cell")
+
+    chains = find_bucket(texts).groupBy("bucket", "key", "body") \
+        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")) \
+        .select("bucket", "key", digest, "keep_id", "group_size")
+    index = cut_lineage(chains.repartitionByRange("bucket", "key"))
+    return find_bucket(rows).join(index, ["bucket", "key", "digest"]).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"), "bucket")
