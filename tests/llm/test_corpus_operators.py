@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from venturelens.llm import queries, simhash, stages
+from venturelens.llm import exact_dedup, queries, simhash, stages
 from venturelens.llm.exact_dedup import bucket_directory, exact_duplicates
 from venturelens.llm.html import extract_text, visible_text
 from venturelens.llm.mixing import mix_sources, mixed_documents
@@ -309,3 +309,33 @@ def test_stages_keep_columns_and_one_copy(spark, docs):
     assert kept.columns == docs.columns and kept.count() == len({_lower(r[1]) for r in _corpus()})
     near = stages.drop_near_copies(spark, kept, "")
     assert near.columns == docs.columns and 0 < near.count() <= kept.count()
+
+
+def test_exact_duplicates_with_small_buckets_and_colliding_hashes(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_hash", lambda body: F.length(body).cast("long") * (1 << 58))
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices("aAb", k=rng.randint(0, 5)))) for i in range(400)]
+    groups = defaultdict(list)
+    for i, text in rows:
+        groups[text.lower()].append(i)
+    expected = {(i, max(ids), len(ids), i == max(ids), hashlib.sha256(t.encode()).hexdigest())
+                for t, ids in groups.items() for i in ids}
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), capacity=2).collect()
+    assert {tuple(r)[:5] for r in found} == expected and len(found) == 400
+    assert len({r["bucket"] for r in found}) > 2
+
+
+def test_other_texts_under_a_dropped_id_stay(spark):
+    docs = spark.createDataFrame([(5, "same"), (5, "only here"), (9, "Same"), (9, "Same"), (None, None), (1, "")],
+                                 "doc_id long, text string")
+    kept = stages.drop_exact_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, ""), (5, "only here"), (9, "Same")]
+
+
+def test_targets_count_a_null_source_like_others(spark):
+    rows = [(i, "w " * 10, None if i % 2 else "s", "x", 1) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _source string, _place int")
+    mixed = mix_sources(docs, weights=(1,))
+    assert {r["target"] for r in mixed.select("target").distinct().collect()} == {1500.0}
+    texts = mixed_documents(docs, weights=(1,))
+    assert texts.columns == docs.columns and {tuple(r)[3:] for r in texts.collect()} == {("x", 1)}

@@ -11,6 +11,7 @@ from venturelens.llm.mixing import mixed_documents
 from venturelens.llm.pieces import sample_segmentations
 from venturelens.llm.queries import TOXIC_SCORE, piece_model
 from venturelens.llm.simhash import near_duplicates
+from venturelens.llm.text import ascii_lower
 from venturelens.session import cut_lineage
 from venturelens.sources.tables import read_table
 
@@ -22,11 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text that is the same but for the case of A to Z."""
-    dropped = cut_lineage(exact_duplicates(docs).filter("not kept").select("doc_id"))
-    # Rows that repeat id and text both stay above, so repeated rows are merged as well.
-    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").limit(1).count()
-    kept = docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row of each text that is the same but for the case of A to Z.
+
+    Rows are dropped by id and text, so another text under the same id stays.  Of rows that
+    repeat both, one stays.  NULL texts count as empty.
+    """
+    same = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
+    groups = exact_duplicates(docs)
+    dropped = cut_lineage(groups.filter("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_same")))
+    repeated = not docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").isEmpty()
+    kept = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & (same == F.col("_same")), "left_anti")
     return kept.dropDuplicates() if repeated else kept
 
 
