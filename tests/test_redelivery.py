@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from venturelens.functions.times import iso_utc_micros
 from venturelens.operators.components import component_labels
+from venturelens.operators.ingest import headline_file_audit
 from venturelens.plans import streams
 from venturelens.plans.jobs import merge_scored_runs
 from venturelens.sources.payloads import decode_responses, is_json
@@ -57,6 +58,36 @@ def test_file_delivered_again_empty_or_corrupt_loses_its_rows(spark, scratch_dir
 
     assert deliver(1, a='[{"title":"great"}]', b='[{"title":"x"}]', c='[{"title":"y"}]') == ["a", "b", "c"]
     assert deliver(2, a="[]", b='[{"title"') == ["c"]
+    assert [r.file_name for r in st.set_aside(spark, f"{scratch_dir}/rejected").collect()] == ["b"]
+    assert deliver(3, b='[{"title":"x"}]') == ["b", "c"]
+    assert st.set_aside(spark, f"{scratch_dir}/rejected").isEmpty()
+
+
+def test_last_delivery_of_a_run_counts(spark, scratch_dir):
+    schema = "batch_id long, collector string, requested_at timestamp, http_status int, body string"
+    landing = os.path.join(scratch_dir, "landing")
+
+    def deliver(*bodies):
+        rows = [(run, "c", dt.datetime(2024, 1, 1, hour), 200, body) for run, hour, body in bodies]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        out = st.stream_ingest_payloads(st.landed_stream(spark, landing, schema), f"{scratch_dir}/out",
+                                        f"{scratch_dir}/rejected", f"{scratch_dir}/checkpoint")
+        return sorted((r.batch_id, r.pos, r.title) for r in out.collect())
+
+    def articles(*titles):
+        return '{"articles": [%s]}' % ", ".join(f'{{"title": "{t}"}}' for t in titles)
+
+    assert deliver((1, 2, articles("new")), (1, 1, articles("old", "older")), (2, 1, '{"art')) == [(1, 0, "new")]
+    assert [r.batch_id for r in st.set_aside(spark, f"{scratch_dir}/rejected").collect()] == [2]
+    assert deliver((2, 3, articles("good"))) == [(1, 0, "new"), (2, 0, "good")]
+    assert st.set_aside(spark, f"{scratch_dir}/rejected").isEmpty()
+
+
+def test_array_of_other_values_is_a_valid_file(spark):
+    rows = [(f"news/c1/{i}.json", dt.datetime(2024, 1, i + 1), content) for i, content in enumerate(["[1,2]", "[]", "[1", "{}"])]
+    files = spark.createDataFrame(rows, "file_name string, landed_at timestamp, content string")
+    audit = headline_file_audit(files).first()
+    assert (audit.files, audit.empty_files, audit.unparseable, audit.records) == (4, 1, 2, 2)
 
 
 def test_streams_read_tables_stored_as_folders(spark, data_root, scratch_dir):

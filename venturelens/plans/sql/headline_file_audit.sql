@@ -1,8 +1,7 @@
 -- Landed headline file audit per collector.
 WITH f AS (
   SELECT file_name, landed_at, content, split_part(file_name, '/', 2) AS collector,
-         json_valid(content) AND json_type(content) = 'ARRAY'
-           AND coalesce(list_bool_and(list_transform(json_extract(content, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true) AS parseable,
+         json_valid(content) AND json_type(content) = 'ARRAY' AS parseable,
          strptime(regexp_extract(file_name, 'headlines_([0-9]{8}_[0-9]{6})\.json$', 1), '%Y%m%d_%H%M%S') AS named_at
   FROM headline_files
 ), o AS (
