@@ -18,6 +18,9 @@ method of Hutto and Gilbert (ICWSM 2014), driven by a lexicon table of
 7. The sum s becomes ``s / sqrt(s*s + alpha)``, rounded half-up to 4 decimals.  A
    title without lexicon words scores 0.0.
 
+With ``longest_entry`` above 1, lexicon entries may consist of several words.  From left to
+right, the longest entry that fits is taken and counts as one word.
+
 Titles are tokenised with array functions, so the context of every word (its three
 predecessors, its side of "but") is computed inside one row without sorting.  Only
 the lexicon lookup needs a join, and the lexicon side is broadcast after a size check.
@@ -51,6 +54,7 @@ class ScoringRules:
     exclamation: float = 0.292
     max_exclamations: int = 4
     alpha: float = 15.0
+    longest_entry: int = 1
 
 
 DEFAULT_RULES = ScoringRules()
@@ -71,8 +75,40 @@ def _shifted(arr: Column, by: int, fill: Column) -> Column:
     return F.slice(F.concat(pad, arr), 1, n)
 
 
+def word_groups(tokens: Column, sizes: range) -> Column:
+    """Every run of ``sizes`` neighbouring words as ``(start, size, entry)``, the entry in lower case."""
+    return F.flatten(F.array(*[
+        F.transform(F.filter(F.sequence(F.lit(0), F.size(tokens)), lambda i: i + n <= F.size(tokens)),
+                    lambda i: F.struct(i.alias("start"), F.lit(n).alias("size"),
+                                       F.lower(F.array_join(F.slice(tokens, i + 1, n), " ")).alias("entry")))
+        for n in sizes]))
+
+
+def _join_entries(titles: DataFrame, lexicon: DataFrame, title_col: str, longest: int) -> DataFrame:
+    """Make each entry of several words in ``_toks`` one word, the longest first from left to right."""
+    groups = titles.select(title_col, "_toks").distinct() \
+        .select(title_col, "_toks", F.explode(word_groups(F.col("_toks"), range(1, longest + 1))).alias("_g"))
+    found = groups.join(lexicon.select(F.col("token").alias("_entry")), F.col("_g.entry") == F.col("_entry")) \
+        .groupBy(title_col, "_toks").agg(F.array_sort(F.collect_list(
+            F.struct(F.col("_g.start").alias("start"), (-F.col("_g.size")).alias("less")))).alias("_found"))
+    # An entry is taken when it starts behind the last one taken.
+    taken = F.aggregate("_found", F.expr("array(struct(0 AS start, 0 AS less))"), lambda done, x: F.when(
+        x["start"] >= F.element_at(done, -1)["start"] - F.element_at(done, -1)["less"], F.concat(done, F.array(x)))
+        .otherwise(done))
+    spans = found.select(F.col(title_col).alias("_title"), F.filter(taken, lambda x: x["less"] < -1).alias("_spans")) \
+        .filter(F.size("_spans") > 0)
+
+    def word(token: Column, i: Column) -> Column:
+        span = F.get(F.filter("_spans", lambda x: (x["start"] <= i) & (i < x["start"] - x["less"])), F.lit(0))
+        return F.when(span.isNull(), token).when(span["start"] == i, F.array_join(F.slice("_toks", i + 1, -span["less"]), " "))
+
+    merged = F.filter(F.transform("_toks", word), lambda w: w.isNotNull())
+    return titles.join(spans, F.col(title_col) == F.col("_title"), "left") \
+        .withColumn("_toks", F.when(F.col("_spans").isNull(), F.col("_toks")).otherwise(merged)).drop("_title", "_spans")
+
+
 def _word_context(titles: DataFrame, title_col: str, rules: ScoringRules) -> DataFrame:
-    """Add ``_ctx``: one struct per word with its lower form and the multipliers around it.
+    """Add ``_ctx``: one struct per word of ``_toks`` with its lower form and the multipliers around it.
 
     The context of word i (the three words before it, its side of "but") comes from
     copies of the per-word flag arrays shifted by 1, 2 and 3 places and zipped
@@ -80,8 +116,7 @@ def _word_context(titles: DataFrame, title_col: str, rules: ScoringRules) -> Dat
     computed in their own projections so each is evaluated once per title.
     """
     title = F.col(title_col)
-    step = titles.withColumn("_toks", words(title)) \
-        .withColumn("_mixed", title.rlike(r"\p{Ll}"))
+    step = titles.withColumn("_mixed", title.rlike(r"\p{Ll}"))
     step = step.withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
     step = step.withColumn("_boost", F.transform("_low", lambda w: F.when(
         w.isin(list(rules.boosters)), F.lit(1.0)).when(w.isin(list(rules.dampeners)), F.lit(-1.0))
@@ -144,7 +179,9 @@ def score_titles(titles: DataFrame, lexicon: DataFrame, title_col: str = "title"
     title = F.col(title_col)
     bangs = F.least(F.coalesce(F.length(title) - F.length(F.replace(title, F.lit("!"), F.lit(""))),
                                F.lit(0)), F.lit(rules.max_exclamations))
-    base = titles.select(*{k: F.col(k) for k in (*keys, title_col)}.values())
+    base = titles.select(*{k: F.col(k) for k in (*keys, title_col)}.values()).withColumn("_toks", words(title))
+    if rules.longest_entry > 1:
+        base = _join_entries(base, lexicon, title_col, rules.longest_entry)
     exploded = _word_context(base, title_col, rules).select(
         *keys, bangs.alias("_bangs"), F.explode_outer("_ctx").alias("_ctx"))
     hits = exploded.join(lex, F.col("_ctx")["word"] == F.col("_token"), "left")
