@@ -13,6 +13,9 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +81,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+# Tables that cut_lineage stored since the innermost stored_tables_removed began.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
+@contextmanager
+def stored_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`cut_lineage` stores in this block as soon as it ends.
+
+    For steps that a long-lived application repeats; no DataFrame may be read after the block.
+    """
+    token = _stored.set([])
+    try:
+        yield
+    finally:
+        for path in _stored.get():
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+            files.delete(target, True)
+            files.cancelDeleteOnExit(target)
+        _stored.reset(token)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Store ``df`` as a table in the shared checkpoint folder and read it back.
 
@@ -85,11 +110,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     replaying every earlier round after an executor loss.  A written table carries its
     true size, while a checkpointed DataFrame keeps the estimate of the plan behind it,
     which joins multiply from round to round until planning itself stalls.  The table
-    is removed when the application ends.
+    is removed when the application ends, or with :func:`stored_tables_removed`.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    if _stored.get() is not None:
+        _stored.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
