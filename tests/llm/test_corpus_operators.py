@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from venturelens.llm import exact_dedup, queries, simhash, stages
+from venturelens.llm import exact_dedup, pieces, queries, simhash, stages
 from venturelens.llm.exact_dedup import bucket_directory, exact_duplicates
 from venturelens.llm.html import extract_text, visible_text
 from venturelens.llm.mixing import mix_sources, mixed_documents
@@ -151,6 +151,45 @@ def test_segmentations_decode_to_the_text(docs, none):
     assert sample_segmentations(none, model).count() == 0
 
 
+def _segmentations(text, known):
+    """Every way to cut a text into known pieces or single characters, with its weight."""
+    if not text:
+        return {(): 1.0}
+    found = {}
+    for n in range(1, len(text) + 1):
+        weight = known[text[:n]][1] if text[:n] in known else pieces.BYTE_WEIGHT if n == 1 else 0
+        if weight:
+            found |= {(text[:n], *rest): weight * w for rest, w in _segmentations(text[n:], known).items()}
+    return found
+
+
+@pytest.mark.parametrize("longest", [32, 0])  # all units filtered together, and each by itself
+def test_segmentations_are_drawn_by_their_probability(monkeypatch, longest):
+    monkeypatch.setattr(pieces, "LONGEST_UNIT", longest)
+    monkeypatch.setattr(pieces, "BLOCK", 3)
+    known, spelt, out = pieces.load_vocabulary(queries.piece_model())
+    ways = _segmentations(" thering", known)
+    n, total = 20_000, sum(ways.values())
+    drawn = Counter(tuple(out[i].decode() for i in p) for p in
+                    pieces.sample_pieces(pieces.Trie(known, spelt), [i << 20 for i in range(n)], ["thering"] * n))
+    assert set(drawn) <= set(ways)
+    for cut, weight in ways.items():
+        share = weight / total
+        assert abs(drawn[cut] / n - share) < 5 * (share / n) ** 0.5 + 1e-4
+
+
+def test_long_units_are_cut_like_short_ones(monkeypatch):
+    trie = pieces.Trie(*pieces.load_vocabulary(queries.piece_model())[:2])
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(["the", "ing", "漢", "é", "x", "\U0001d11e", "  "], k=rng.randint(1, 12))) for _ in range(300)]
+    together = pieces.sample_pieces(trie, list(range(300)), texts)
+    monkeypatch.setattr(pieces, "LONGEST_UNIT", 0)
+    for block in (5, 1000):
+        monkeypatch.setattr(pieces, "BLOCK", block)
+        alone = pieces.sample_pieces(trie, list(range(300)), texts)
+        assert all(np.array_equal(a, b) for a, b in zip(together, alone))
+
+
 def test_maximal_segments_match_the_definition():
     def slow(w, a, b):  # the best segment, then what is left of it and right of it
         best = max(((sum(w[i:j]), i - j, i, j) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))

@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 _UNIT = re.compile(r" *[^ ]+| +")
 # Weight of a character spelt in bytes, relative to the most common piece.
 BYTE_WEIGHT = 1e-9
-# Units cut together have equal length; longer ones are first divided at this many characters.
-LONGEST_UNIT = 48
+# Units up to this length are filtered together with others of their length, longer ones one by one.
+LONGEST_UNIT = 32
+# Characters of a long unit whose steps are looked up at a time, and the longest piece.
+BLOCK, LONGEST_PIECE = 65_536, 16
 # Characters of text handled at a time, which bounds a task's memory.
 CHUNK = 4_000_000
 # Characters with a column of their own in the table of steps; others are searched for.
@@ -109,7 +111,7 @@ def forward(trie: Trie, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     rows, length = chars.shape
     columns = trie.column[chars]
-    longest = min(length, 16)
+    longest = min(length, LONGEST_PIECE)
     ways = np.zeros((length + 1, rows, longest))
     ids = np.zeros((length + 1, rows, longest), dtype=np.int32)
     reach = np.ones(rows)
@@ -146,11 +148,62 @@ def _uniform(key: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
 
 
-def _units(text: str) -> list[str]:
-    units = _UNIT.findall(" " + text) if text else []
-    if units and max(map(len, units)) > LONGEST_UNIT:
-        units = [u[i:i + LONGEST_UNIT] for u in units for i in range(0, len(u), LONGEST_UNIT)]
-    return units
+def _steps(trie: Trie, chars: np.ndarray, first: int, last: int) -> list[np.ndarray]:
+    """All pieces that end after ``first`` and up to ``last``: end, length, weight and id, in that order."""
+    columns = trie.column[chars[max(0, first - LONGEST_PIECE):last]]
+    start = np.arange(max(0, first - LONGEST_PIECE), last)
+    offset, state, found = start[0], np.ones(len(start), dtype=np.int32), []
+    for size in range(1, LONGEST_PIECE + 1):
+        inside = start + size <= last
+        start, state = start[inside], state[inside]
+        at = start + size - 1
+        state = trie.step(state, chars[at], columns[at - offset])
+        weight, piece = trie.weight[state], trie.piece[state]
+        if size == 1:
+            weight, piece = np.where(piece < 0, BYTE_WEIGHT, weight), np.where(piece < 0, -chars[at], piece)
+        keep = (weight > 0) & (start + size > first)
+        found.append((start[keep] + size, np.full(keep.sum(), size), weight[keep], piece[keep]))
+        start, state = start[state > 0], state[state > 0]
+    end, size, weight, piece = (np.concatenate(part) for part in zip(*found))
+    order = np.lexsort((size, end))
+    return [end[order], size[order], weight[order], piece[order]]
+
+
+def _sample_long(trie: Trie, unit: str, seed: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ids of the pieces drawn for one unit of any length.
+
+    Each position draws the piece it would be left by as soon as its sum is known, so only
+    the last few sums are carried on from block to block, and the way back follows the draws.
+    """
+    chars = np.frombuffer(unit.encode("utf-32-le"), dtype="<u4").astype(np.int64)
+    length, piece = np.zeros(len(chars) + 1, dtype=np.int8), np.zeros(len(chars) + 1, dtype=np.int32)
+    sums = [1.0]
+    for first in range(0, len(chars), BLOCK):
+        last = min(first + BLOCK, len(chars))
+        end, size, weight, ids = _steps(trie, chars, first, last)
+        borders = np.searchsorted(end, np.arange(first + 1, last + 2)).tolist()
+        with np.errstate(over="ignore"):
+            draws = _uniform(seed + np.arange(first + 1, last + 1, dtype=np.uint64)).tolist()
+        sizes, weights, picked = size.tolist(), weight.tolist(), []
+        for low, high, draw in zip(borders, borders[1:], draws):
+            ways = [sums[-sizes[i]] * weights[i] for i in range(low, high)]
+            total = sum(ways)
+            left, pick = draw * total, 0
+            while pick < high - low - 1 and left >= ways[pick]:
+                left -= ways[pick]
+                pick += 1
+            picked.append(low + pick)
+            sums.append(total)
+            if total < 1e-100:  # only the ratios of the sums matter
+                sums = [x / total for x in sums[-LONGEST_PIECE:]]
+        sums = sums[-LONGEST_PIECE:]
+        length[first + 1:last + 1], piece[first + 1:last + 1] = size[picked], ids[picked]
+    ends, at = [], len(chars)
+    while at:
+        ends.append(at)
+        at -= int(length[at])
+    ends = np.array(ends[::-1])
+    return ends - length[ends], piece[ends]
 
 
 def sample_pieces(trie: Trie, keys: list[int], texts: list[str]) -> list[np.ndarray]:
@@ -158,27 +211,30 @@ def sample_pieces(trie: Trie, keys: list[int], texts: list[str]) -> list[np.ndar
     index: dict[str, int] = {}
     ends, words = [], []
     for text in texts:
-        words += [index.setdefault(u, len(index)) for u in _units(text)]
+        words += [index.setdefault(u, len(index)) for u in (_UNIT.findall(" " + text) if text else [])]
         ends.append(len(words))
     if not words:
         return [np.zeros(0, dtype=np.int32) for _ in texts]
-    unit = np.array(words)
-    sizes = np.diff([0, *ends])
-    number = np.arange(len(unit)) - np.repeat(np.array(ends) - sizes, sizes)
-    with np.errstate(over="ignore"):
-        seeds = np.repeat(np.array(keys, dtype=np.uint64), sizes) + number.astype(np.uint64) * np.uint64(64)
+    unit, ends = np.array(words), np.array(ends)
     distinct = list(index)
     lengths = np.fromiter(map(len, distinct), dtype=np.int64, count=len(distinct))
-    by_length = np.argsort(lengths[unit], kind="stable")
-    borders = np.searchsorted(lengths[unit][by_length], np.arange(LONGEST_UNIT + 2))
+    # Where every unit starts among all characters, and the seed of its start.
+    start = np.concatenate(([0], np.cumsum(lengths[unit])))
+    borders = start[np.concatenate(([0], ends))]
+    with np.errstate(over="ignore"):
+        shift = np.array(keys, dtype=np.uint64) - borders[:-1].astype(np.uint64)
+        seeds = np.repeat(shift, np.diff(ends, prepend=0)) + start[:-1].astype(np.uint64)
+    batch = np.minimum(lengths, LONGEST_UNIT + 1)
+    by_length = np.argsort(batch[unit], kind="stable")
+    parts = np.searchsorted(batch[unit][by_length], np.arange(LONGEST_UNIT + 3))
     row = np.zeros(len(distinct), dtype=np.int64)
     places, drawn = [], []
-    for length in np.unique(lengths).tolist():
+    for length in np.unique(batch[batch <= LONGEST_UNIT]).tolist():
         own = np.nonzero(lengths == length)[0]
         row[own] = np.arange(len(own))
         chars = np.frombuffer("".join([distinct[i] for i in own]).encode("utf-32-le"), dtype="<u4")
         ways, ids = forward(trie, chars.reshape(len(own), length).astype(np.int64))
-        who = by_length[borders[length]:borders[length + 1]]
+        who = by_length[parts[length]:parts[length + 1]]
         at = np.full(len(who), length)
         while len(who):  # walk every occurrence back by one piece
             rows = row[unit[who]]
@@ -186,13 +242,16 @@ def sample_pieces(trie: Trie, keys: list[int], texts: list[str]) -> list[np.ndar
             pick = np.minimum(pick, ways.shape[2] - 1)
             drawn.append(ids[at, rows, pick])
             at = at - pick - 1
-            places.append(who * 64 + at)
+            places.append(start[who] + at)
             who, at = who[at > 0], at[at > 0]
+    for who in by_length[parts[LONGEST_UNIT + 1]:].tolist():
+        at, pieces = _sample_long(trie, distinct[unit[who]], seeds[who])
+        places.append(start[who] + at)
+        drawn.append(pieces)
     place = np.concatenate(places)
     order = np.argsort(place)
-    place, pieces = place[order] >> 6, np.concatenate(drawn)[order]
-    cuts = np.searchsorted(place, ends[:-1])
-    return [_spell(p, trie.spelt) for p in np.split(pieces, cuts)]
+    cuts = np.searchsorted(place[order], borders[1:-1])
+    return [_spell(p, trie.spelt) for p in np.split(np.concatenate(drawn)[order], cuts)]
 
 
 def _spell(pieces: np.ndarray, spelt: list[int]) -> np.ndarray:
@@ -212,7 +271,8 @@ def sample_segmentations(docs: DataFrame, model_path: str, seed: int = 11, sharp
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, pieces``; NULL texts have NULL, empty ones no pieces.
 
-    Rows with equal id and text get equal pieces, whatever their order or partition.
+    Rows with equal id and text get equal pieces, whatever their order or partition.  No rows
+    give no rows, and further columns of ``docs`` are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_path, sharpness)[:2])
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
@@ -236,13 +296,13 @@ def sample_segmentations(docs: DataFrame, model_path: str, seed: int = 11, sharp
 
 
 def decode_segmentations(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, text`` from ``doc_id, pieces``: exactly the text that was encoded."""
+    """``doc_id, pieces, text`` from ``doc_id, pieces``: exactly the text that was encoded."""
     shared = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(model_path)[2])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [None if not p.is_valid else decode_pieces(p.as_py(), shared.value) for p in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(
-        decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string")
+        decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, pieces array<int>, text string")

@@ -12,7 +12,7 @@ from venturelens.llm.html import extract_text
 from venturelens.llm.infilling import infill_documents, restore_documents
 from venturelens.llm.labels import held_out
 from venturelens.llm.mixing import mix_sources
-from venturelens.llm.pieces import sample_segmentations
+from venturelens.llm.pieces import decode_segmentations, sample_segmentations
 from venturelens.llm.pseudonyms import pseudonymise
 from venturelens.llm.quality import fit_quality, score_quality
 from venturelens.llm.sharding import kd_shards
@@ -88,9 +88,10 @@ def piece_model() -> str:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as piece ids of one sampled segmentation."""
+    """Every document as piece ids of one sampled segmentation, and a hash of the text they decode to."""
     encoded = sample_segmentations(read_table(spark, data_dir, "documents"), piece_model())
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    return decode_segmentations(encoded, piece_model()).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def syncmer_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
