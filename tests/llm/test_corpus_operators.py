@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import duckdb
@@ -323,11 +324,41 @@ def test_national_phones_and_short_dates_get_pseudonyms(spark):
     assert new[8] == f"{month:02}/{day:02}/{year}" and new[11] == f"{year}/{month}/{day}" and new[12] == f"{month}-{day}-{year}"
 
 
+def test_phone_numbers_are_linked_with_and_without_separators(spark):
+    # All numbers and dates are invented.
+    values = ["+1 555 010 1234", "+15550101234", "+1-555-010-1234", "555-010-1234", "+49 30 5550 1234", "+493055501234", "+3535550101234"]
+    dates = ["1799-12-31", "0987-02-03", "2200-01-01", "9799-12-31"]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values + dates)], "doc_id long, text string")
+    got = pseudonymise(rows, "k3y-of-the-test")
+    new = [r.text for r in got.orderBy("doc_id").collect()]
+    assert len({"".join(c for c in v if c.isdigit())[-10:] for v in new[:4]}) == 1
+    assert new[4].replace(" ", "") == new[5] and new[5][:3] == "+49" and new[6][:4] == "+353"
+    for old, changed, (first, last) in zip(dates, new[len(values):], [(1400, 1799), (600, 999), (2200, 2599), (9400, 9799)]):
+        assert old != changed and first <= int(changed[:4]) <= last and len(changed) == 10
+    assert "k3y-of-the-test" not in got._jdf.queryExecution().toString()
+    with pytest.raises(ValueError):
+        pseudonymise(rows, "")
+
+
+def test_many_unclosed_tags_take_linear_time():
+    started = time.monotonic()
+    assert visible_text("<p>a<table>" + "<div>" * 200_000 + "deep") == "a\n\ndeep"
+    assert visible_text("<span>" * 200_000 + "</b>" * 200_000 + "x") == "x"
+    assert time.monotonic() - started < 60
+
+
+def test_cells_that_span_columns_keep_the_others_aligned():
+    page = ("<table><tr><th colspan=2>ab<th>last<tr><td>one<td>two<td>3<tr><td colspan='2'>a long heading<td>4"
+            "<tr><td colspan=x>a<td colspan=0>b<td>5</table>")
+    assert visible_text(page) == ("ab              last\none  two        3\na long heading  4\na    b          5")
+
+
 def test_pages_are_laid_out(spark):
     page = ("<head><title>no</title></head><h1>A &amp; B</h1><p>one<p hidden>no<ul><li>x<li>y</ul><table><tr><td>ab<td>1<tr><td>c"
             "<td>2</table><div style='display:none'>no</div><script>no</script><pre>  k\n  l</pre>end")
     assert visible_text(page) == "A & B\n\none\n\n- x\n- y\n\nab  1\nc   2\n\n  k\n  l\n\nend"
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "plain < text"), (4, "<div>" * 5000 + "deep")], "page_id long, html string")
+    assert extract_text(rows.limit(0)).count() == 0
     assert {r.page_id: r.text for r in extract_text(rows).collect()} == {1: None, 2: "", 3: "plain < text", 4: "deep"}
 
 

@@ -5,12 +5,13 @@ authors leave out are implied by what follows (a paragraph ends where a block st
 cell where the next one does, the page head at the first thing that can't stand in it).  Scripts, styles, page heads and elements that are hidden by
 attribute or inline style emit nothing.  Everything else is kept: blocks stand on lines of
 their own, paragraphs have space around them, list items carry markers and indentation,
-and table cells are padded to columns.
+and table cells are padded to columns, of which one cell may span several.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,6 +23,8 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)""", re.I)
 _STYLE = re.compile(r"""style\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_SPAN = re.compile(r"""(?:^|\s)colspan\s*=\s*["']?\s*(\d+)""", re.I)
+WIDEST_SPAN = 1000  # as in the HTML standard
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 RAW = frozenset(("script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "noembed", "noframes"))
@@ -55,7 +58,7 @@ class Box:
         self.lines: list[str] = []
         self.inline: list[str] = []
         self.gap = False
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[tuple[list[str], int]]] = []
         self.items = 0
         self.mark = ""
 
@@ -97,16 +100,29 @@ class Box:
         self.gap = True
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each cell a list of lines, with columns padded to equal width."""
-    widths: list[int] = []
+def _aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
+    """Rows of cells, each a list of lines and how many columns it spans, with columns padded to equal width."""
+    placed, ending = [], defaultdict(list)
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i:i + 1] = [max([*widths[i:i + 1], *map(len, cell)], default=0)]
+        column = 0
+        placed.append([])
+        for lines, span in row:
+            placed[-1].append((column, lines))
+            ending[column + span].append((column, max(map(len, lines), default=0)))
+            column += span
+    # A column starts behind every cell that ends there; a wide cell that spans several widens the last.
+    begins, last = {0: 0}, 0
+    for column in sorted(ending.keys() | {c for row in placed for c, _ in row} - {0}):
+        last = begins[column] = max([last, *(begins[c] + width + 2 for c, width in ending[column])])
     out = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            out.append("  ".join((c[n] if n < len(c) else "").ljust(w) for c, w in zip(row, widths)).rstrip())
+    for row in placed:
+        for n in range(max((len(lines) for _, lines in row), default=0)):
+            parts, length = [], 0
+            for column, lines in row:
+                if n < len(lines) and lines[n]:
+                    parts += [" " * (begins[column] - length), lines[n]]
+                    length = begins[column] + len(lines[n])
+            out.append("".join(parts).rstrip())
     return out
 
 
@@ -114,13 +130,15 @@ def visible_text(page: str | None) -> str | None:
     """Text of an HTML page as laid out; NULL stays NULL and a page without text is empty."""
     if page is None:
         return None
-    open_: list[tuple[str, bool, Box | None]] = []  # tag, hidden from here on, own box
+    open_: list[tuple[str, bool, Box | None, int]] = []  # tag, hidden from here on, own box, columns spanned
+    places: dict[str, list[int]] = defaultdict(list)  # where each tag is open
     boxes, hidden, pre = [Box()], False, 0
 
     def close(until: int) -> None:
         nonlocal hidden, pre
         while len(open_) > until:
-            tag, was_hidden, own = open_.pop()
+            tag, was_hidden, own, span = open_.pop()
+            places[tag].pop()
             if tag == "pre" and boxes[-1].inline:
                 boxes[-1].end_line(keep=True)
             if own is not None:
@@ -128,7 +146,7 @@ def visible_text(page: str | None) -> str | None:
                 boxes.pop()
                 into = boxes[-1]
                 if tag in ("td", "th"):
-                    (into.rows or into.rows.append([]) or into.rows)[-1].append(own.lines)
+                    (into.rows or into.rows.append([]) or into.rows)[-1].append((own.lines, span))
                 elif tag == "table":
                     into.add([*own.lines, *_aligned(own.rows)])
                 elif tag == "li":
@@ -144,12 +162,12 @@ def visible_text(page: str | None) -> str | None:
                 boxes[-1].end_line()
 
     def innermost(tags: tuple[str, ...], barrier: tuple[str, ...] = ()) -> int | None:
-        for i in range(len(open_) - 1, -1, -1):
-            if open_[i][0] in tags:
-                return i
-            if open_[i][0] in barrier:
-                return None
-        return None
+        at, stop = (max((places[t][-1] for t in names if places[t]), default=-1) for names in (tags, barrier))
+        return at if at > stop else None
+
+    def open_tag(tag: str, was_hidden: bool, own: Box | None = None, span: int = 1) -> None:
+        places[tag].append(len(open_))
+        open_.append((tag, was_hidden, own, span))
 
     at = 0
     while at < len(page):
@@ -192,7 +210,7 @@ def visible_text(page: str | None) -> str | None:
             continue
         if hidden:
             if tag not in VOID:
-                open_.append((tag, True, None))
+                open_tag(tag, True)
             continue
         box = boxes[-1]
         if tag == "br":
@@ -207,11 +225,13 @@ def visible_text(page: str | None) -> str | None:
         style = _STYLE.search(attributes) if attributes else None
         hides = tag == "head" or bool(attributes and (_HIDDEN_ATTRIBUTE.search(re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes))
                                                       or style and _HIDDEN_STYLE.search(style[1])))
-        own = None
+        own, span = None, 1
         if not hides and tag in ("td", "th", "table", "li", "dd", "blockquote"):
             own = Box(tag == "table")
             if tag in ("td", "th") and "".join(box.inline).strip():
                 box.end_line()
+            if tag in ("td", "th") and attributes and (wide := _SPAN.search(attributes)):
+                span = min(max(int(wide[1][:9]), 1), WIDEST_SPAN)
             if tag == "li":
                 around = innermost(("ul", "ol", "menu"))
                 box.items = box.items + 1 if around is not None and open_[around][0] == "ol" else 0
@@ -221,7 +241,7 @@ def visible_text(page: str | None) -> str | None:
             box.rows.append([])
         elif tag == "ol":
             box.items = 0
-        open_.append((tag, False, own))
+        open_tag(tag, False, own, span)
         hidden, pre = hides, pre + (tag == "pre")
     close(0)
     boxes[0].end_line()
@@ -232,7 +252,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     """``page_id, text``: the visible text of every whole page.
 
     NULL pages give NULL and empty ones an empty text; text without markup is kept;
-    repeated rows give repeated results.  Markup cut off at the end counts as text.
+    repeated rows give repeated results.  Markup cut off at the end counts as text.  No pages
+    give no rows, and further columns are left out.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(html_col).alias("html"))
 

@@ -33,8 +33,11 @@ NUMBERS = {
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 ANY = "|".join([EMAIL, *NUMBERS.values()])
-# The Gregorian calendar repeats after 146,097 days, which is 189 times 773.
-CYCLE_START, DAY_RADICES = "1800-01-01", (189, 773)
+# Country calling codes: those of one digit, those of two, and three digits for all others.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# The Gregorian calendar repeats after 146,097 days, which is 189 times 773.  Dates stay within
+# their 400 years, counted from the start; only years 200 to 9799 have all of theirs.
+CYCLE_START, DAY_RADICES, CYCLES = "1800-01-01", (189, 773), (-4, 19)
 
 
 def _digest(*parts: Column | str) -> Column:
@@ -51,7 +54,7 @@ def _feistel(left: Column, right: Column, mix: Callable[[Column, Column, Column,
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(left.alias("l"), right.alias("r")), step)
 
 
-def permute_text(value: Column, key: str, kind: str) -> Column:
+def permute_text(value: Column, key: Column, kind: str) -> Column:
     """Permute letters among letters of their case and digits among digits; the rest stays."""
     def shift(half: Column, other: Column, i: Column, side: int) -> Column:
         # A half longer than the hash is moved by the hash again from its start.
@@ -70,7 +73,7 @@ def permute_text(value: Column, key: str, kind: str) -> Column:
     return let(done, lambda d: F.concat(d["l"], d["r"]))
 
 
-def permute_number(high: Column, low: Column, radices: tuple[int, int], key: str, kind: str) -> Column:
+def permute_number(high: Column, low: Column, radices: tuple[int, int], key: Column, kind: str) -> Column:
     """Permute a number given as two digits of unlike radices; a struct ``l, r``."""
     def add(half: Column, other: Column, i: Column, side: int) -> Column:
         return (half + F.conv(F.substring(_digest(key, kind, i, other), 1, 12), 16, 10).cast("long")) % radices[side]
@@ -97,14 +100,14 @@ def refill(value: Column, digits: Column) -> Column:
         .otherwise(F.substring(value, i, F.lit(1)))), ""))
 
 
-def _card(found: Column, key: str) -> Column:
+def _card(found: Column, key: Column) -> Column:
     digits = digits_of(found)
     new = let(permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card"), lambda body: F.concat(
         body, ((10 - luhn_sum(body, doubled=1) % 10) % 10).cast("string")))
     return F.when(luhn_sum(digits, doubled=0) % 10 == 0, refill(found, new))
 
 
-def _ip(found: Column, key: str) -> Column:
+def _ip(found: Column, key: Column) -> Column:
     part = F.transform(F.split(found, r"\."), lambda o: o.cast("int"))
     new = permute_number(F.get(part, F.lit(0)) * 256 + F.get(part, F.lit(1)),
                          F.get(part, F.lit(2)) * 256 + F.get(part, F.lit(3)), (65536, 65536), key, "ip")
@@ -112,17 +115,18 @@ def _ip(found: Column, key: str) -> Column:
         F.floor(n["l"] / 256), n["l"] % 256, F.floor(n["r"] / 256), n["r"] % 256)])))
 
 
-def _date(found: Column, key: str) -> Column:
+def _date(found: Column, key: Column) -> Column:
     def within(layout: str) -> Column:
         start = F.lit(CYCLE_START).cast("date")
-        day = F.date_diff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), start)
-        size = DAY_RADICES[1]
+        days = F.date_diff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), start)
+        size, cycle = DAY_RADICES[1], DAY_RADICES[0] * DAY_RADICES[1]
+        day, era = F.pmod(days, F.lit(cycle)), F.floor(days / cycle)
         new = permute_number(F.floor(day / size), day % size, DAY_RADICES, key, "date")
         # Only dates of full length have leading zeros.
-        changed = let(new, lambda n: let(F.date_add(start, (n["l"] * size + n["r"]).cast("int")), lambda date: F.when(
+        changed = let(new, lambda n: let(F.date_add(start, (era * cycle + n["l"] * size + n["r"]).cast("int")), lambda date: F.when(
             F.length(found) == 10, F.date_format(date, layout.replace("M", "MM").replace("d", "dd")))
             .otherwise(F.date_format(date, layout))))
-        return F.when(day.between(0, DAY_RADICES[0] * size - 1), changed)
+        return F.when(era.between(*CYCLES), changed)
 
     # The first number is the month, with dots the day, unless only the other fits there.
     return F.when(found.rlike(r"^\d{4}-"), within("yyyy-M-d")).when(found.rlike(r"^\d{4}/"), within("yyyy/M/d")) \
@@ -131,7 +135,7 @@ def _date(found: Column, key: str) -> Column:
         .otherwise(F.coalesce(within("M/d/yyyy"), within("d/M/yyyy")))
 
 
-def pseudonym(found: Column, key: str) -> Column:
+def pseudonym(found: Column, key: Column) -> Column:
     """Pseudonym of one found value, or the value itself when it isn't valid."""
     def is_(kind: str) -> Column:
         return found.rlike(f"^(?:{NUMBERS[kind]})$")
@@ -148,7 +152,7 @@ def pseudonym(found: Column, key: str) -> Column:
         F.when(found.contains("@"), F.concat(permute_text(name, key, "email"), F.lit("@"), F.substring_index(found, "@", -1)))
         .when(is_("ip"), _ip(found, key)).when(is_("date"), _date(found, key))
         .when(is_("ssn"), F.when(real, permute_text(found, key, "ssn")))
-        .when(is_("phone"), after(r"^\+\d{1,3}(?=\D)", "phone"))
+        .when(is_("phone"), after(COUNTRY, "phone"))
         # Without the prefix, so that a number is linked to its international form.
         .when(is_("national"), after(r"^(?:1[ .-])?", "phone"))
         .when(is_("trunk") & F.length(digits_of(found)).between(9, 12), after(r"^\(?0", "phone")).when(is_("card"), _card(found, key)), found)
@@ -159,11 +163,16 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
 
     ``text`` has every valid value replaced and is otherwise unchanged; ``replaced`` counts
     the values.  NULL and empty texts stay as they are with a count of 0; repeated rows
-    give repeated results.  ``key`` must be kept secret and the same for texts to be linked.
+    give repeated results.  No rows give no rows, and further columns are left out.  ``key``
+    must be kept secret and the same for texts to be linked; an empty one is an error.  It
+    is read from a table of one row, so that no query plan or event log shows it.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string").scalar()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")) \
-        .withColumn("found", F.regexp_extract_all("text", F.lit(ANY), 0))
-    changed = rows.withColumn("new", F.transform("found", lambda f: pseudonym(f, key)))
+        .withColumn("found", F.regexp_extract_all("text", F.lit(ANY), 0)).withColumn("secret", secret)
+    changed = rows.withColumn("new", F.transform("found", lambda f: pseudonym(f, F.col("secret"))))
     around = F.split("text", ANY, -1)
     text = F.array_join(F.flatten(F.zip_with(around, "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     count = F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,9 +103,10 @@ def syncmer_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by linked pseudonyms.
 
-    The secret comes from the setting spark.venturelens.pseudonymKey.
+    The key comes from the setting spark.venturelens.pseudonymSecret, which Spark blanks out in
+    its logs.  Without it a random key is drawn, so values are linked within this result only.
     """
-    key = spark.conf.get("spark.venturelens.pseudonymKey", "change-me")
+    key = spark.conf.get("spark.venturelens.pseudonymSecret", None) or secrets.token_hex(32)
     return pseudonymise(read_table(spark, data_dir, "documents"), key)
 
 
