@@ -280,6 +280,13 @@ def test_likeness_sees_every_passage_and_its_place(spark):
     assert 0.6 < got[4] < 0.7  # a repeated text is not the same as a single one
 
 
+def test_likeness_of_unspaced_text_does_not_depend_on_the_offset(spark):
+    rng = random.Random(9)  # random characters
+    text = "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(4000))
+    got = _likeness(spark, [(text, "x" + text), (text, text[:2000] + "yz" + text[2000:]), (text, text[::-1]), (text, text[:1000] + " " + text[1000:])])
+    assert got[0] > 0.99 and got[1] > 0.99 and got[2] < 0.01 and got[3] > 0.99
+
+
 def test_short_edited_texts_stay_close(spark):
     rng = random.Random(6)  # texts of invented words
     texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n)) for n in [*range(5, 21), *range(28, 45)] for _ in range(8)]

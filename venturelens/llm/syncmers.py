@@ -1,6 +1,6 @@
 """Document fingerprints from closed syncmers.
 
-A text is a sequence of words.  Of all runs of K words, those are anchors whose smallest
+A text is a sequence of words, or of characters where it has no spaces.  Of all runs of K words, those are anchors whose smallest
 inner run of S words (by hash) lies at their start or end: closed syncmers (Edgar, PeerJ
 2021).  Whether a run is an anchor depends on nothing around it, so the same passage gives
 the same anchors in every text, at the same distances.  A fingerprint holds every anchor
@@ -26,8 +26,9 @@ K, S = 6, 2
 SHORT = 32
 # Marks word anchors in a fingerprint, as the highest bit of the position.
 WORD_ANCHOR = 1 << 31
-# Words longer than this count as several, so that text without spaces has words too.
-PIECE = r"[^\x20\x09-\x0D]{1,16}"
+# Of text without spaces every character counts as a word, wherever it stands: such text is
+# told by a run of more than 16 characters.
+PIECE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,16}+(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 # Neighbouring documents handled together, and the id ranges that even them out.
 RUN, RANGES = 2_000, 256
 
@@ -162,7 +163,8 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     The last ``floor(n_chars / 4)`` characters give way to the first as many (or all) of the
     next document.  Returns ``doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next``.  NULL counts as empty; equal texts have
-    equal fingerprints; a single document follows itself.  No rows give no rows.
+    equal fingerprints; a single document follows itself.  No rows give no rows, and further
+    columns are left out.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = with_next(texts, lambda dealt: with_sketch(dealt, "text", "sketch"), ["text", "sketch"])
