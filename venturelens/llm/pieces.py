@@ -262,9 +262,13 @@ def _spell(pieces: np.ndarray, spelt: list[int]) -> np.ndarray:
                     dtype=np.int32)
 
 
-def decode_pieces(ids: list[int], out: list[bytes]) -> str:
-    """The text behind piece ids, without the space that encoding puts first."""
-    return b"".join([out[i] for i in ids])[1:].decode()
+def decode_pieces(pieces: pa.ListArray, out: pa.LargeBinaryArray) -> pa.Array:
+    """The texts behind lists of piece ids, without the space that encoding puts first."""
+    # The bytes of all pieces in a row are those of all texts; one more id keeps them from being none.
+    spelt = out.take(pa.concat_arrays([pieces.values, pa.array([0], pieces.type.value_type)]))
+    ends = np.frombuffer(spelt.buffers()[1], dtype=np.int64)[pieces.offsets.to_numpy()]
+    texts = pa.Array.from_buffers(pa.large_string(), len(pieces), [None, pa.py_buffer(ends), spelt.buffers()[2]])
+    return pa.compute.if_else(pieces.is_valid(), pa.compute.utf8_slice_codeunits(texts, 1), None).cast(pa.string())
 
 
 def sample_segmentations(docs: DataFrame, model_path: str, seed: int = 11, sharpness: float = 1.0,
@@ -300,9 +304,9 @@ def decode_segmentations(encoded: DataFrame, model_path: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(model_path)[2])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            texts = [None if not p.is_valid else decode_pieces(p.as_py(), shared.value) for p in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decode_pieces(batch.column(1), out)], ["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(
         decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, pieces array<int>, text string")
