@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -191,6 +192,20 @@ def test_long_units_are_cut_like_short_ones(monkeypatch):
         assert all(np.array_equal(a, b) for a, b in zip(together, alone))
 
 
+def test_a_large_batch_is_sampled_in_small_parts(monkeypatch):
+    sizes = []
+
+    def record(trie, keys, texts):
+        sizes.append(sum(map(len, texts)))
+        return [np.zeros(1, dtype=np.int32) for _ in texts]
+
+    monkeypatch.setattr(pieces, "sample_pieces", record)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(["made up " * 250] * 2000), pa.array(range(2000))],
+                                       ["doc_id", "text", "key"])
+    assert sum(len(part) for part in pieces._sample_batch(None, batch)) == 2000
+    assert sum(sizes) == 4_000_000 and max(sizes) <= 600_000
+
+
 def test_maximal_segments_match_the_definition():
     def slow(w, a, b):  # the best segment, then what is left of it and right of it
         best = max(((sum(w[i:j]), i - j, i, j) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))

@@ -33,7 +33,7 @@ LONGEST_UNIT = 32
 # Characters of a long unit whose steps are looked up at a time, and the longest piece.
 BLOCK, LONGEST_PIECE = 65_536, 16
 # Characters of text handled at a time, which bounds a task's memory.
-CHUNK = 4_000_000
+CHUNK = 500_000
 # Characters with a column of their own in the table of steps; others are searched for.
 COLUMNS = 256
 
@@ -73,10 +73,10 @@ class Trie:
         common = Counter(c for piece in known for c in piece)
         for value in range(128):
             common[chr(value)] += len(known)
-        self.column = np.zeros(0x110000, dtype=np.int64)
+        self.column = np.zeros(0x110000, dtype=np.uint8)
         for i, (c, _) in enumerate(common.most_common(COLUMNS - 1), 1):
             self.column[ord(c)] = i
-        self.table = np.zeros((len(states) + 1, COLUMNS), dtype=np.int32)
+        self.table = np.zeros((len(states) + 1, COLUMNS), dtype=np.min_scalar_type(len(states)))
         self.weight, self.piece = np.zeros(len(states) + 1), np.full(len(states) + 1, -1)
         rare = []
         for text, state in states.items():
@@ -271,6 +271,20 @@ def decode_pieces(pieces: pa.ListArray, out: pa.LargeBinaryArray) -> pa.Array:
     return pa.compute.if_else(pieces.is_valid(), pa.compute.utf8_slice_codeunits(texts, 1), None).cast(pa.string())
 
 
+def _sample_batch(trie: Trie, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``doc_id, pieces`` from ``doc_id, text, key``, about ``CHUNK`` bytes of text at a time."""
+    size = np.cumsum(pa.compute.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
+    borders = np.unique(np.concatenate(([0], np.nonzero(np.diff(size // CHUNK))[0] + 1, [len(batch)])))
+    for first, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
+        part = batch.slice(first, end - first)
+        texts = part.column(1).to_pylist()
+        found = sample_pieces(trie, part.column(2).to_numpy().view(np.uint64).tolist(), [t or "" for t in texts])
+        ends = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
+        pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)),
+                                          mask=pa.array([t is None for t in texts]))
+        yield pa.RecordBatch.from_arrays([part.column(0), pieces], ["doc_id", "pieces"])
+
+
 def sample_segmentations(docs: DataFrame, model_path: str, seed: int = 11, sharpness: float = 1.0,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, pieces``; NULL texts have NULL, empty ones no pieces.
@@ -285,16 +299,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, seed: int = 11, sharp
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie(*shared.value)
         for batch in batches:
-            size = np.cumsum(pa.compute.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
-            borders = np.unique(np.concatenate(([0], np.nonzero(np.diff(size // CHUNK))[0] + 1, [len(batch)])))
-            for first, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
-                part = batch.slice(first, end - first)
-                texts = part.column(1).to_pylist()
-                found = sample_pieces(trie, part.column(2).to_numpy().view(np.uint64).tolist(), [t or "" for t in texts])
-                ends = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
-                pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)),
-                                                  mask=pa.array([t is None for t in texts]))
-                yield pa.RecordBatch.from_arrays([part.column(0), pieces], ["doc_id", "pieces"])
+            yield from _sample_batch(trie, batch)
 
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, pieces array<int>")
 
