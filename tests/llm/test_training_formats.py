@@ -147,6 +147,21 @@ def test_words_encode_like_whole_texts(name):
     assert [np.frombuffer(e, dtype="<u4").tolist() for e in encode(texts)] == [e.ids for e in whole]
 
 
+def test_a_word_is_encoded_once_whatever_stands_beside_it():
+    encode = Encoder(_tokenizer_json())
+    encode(["a word, a word. a word! a word"])
+    assert sorted(encode.known) == [b" a", b" word", b"!", b",", b".", b"a"]
+
+
+def test_odd_texts_encode_like_whole_texts():
+    encode, rng = Encoder(_tokenizer_json()), random.Random(5)
+    # Made-up strings of letters, marks and all kinds of white space.
+    chars = " \n\t'sabtel.,1\u3000\xa0\x85\x1c\u2009é\xad×<|\u0301漢"
+    texts = ["".join(rng.choices(chars, k=rng.randrange(40))) for _ in range(5000)]
+    whole = encode.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(e, dtype="<u4").tolist() for e in encode(texts)] == [e.ids for e in whole]
+
+
 def test_token_files_hold_every_document_in_order(spark, scratch_dir):
     docs, path = _documents(spark), scratch_dir + "/tokens"
     tokenizer = Encoder(_tokenizer_json()).tokenizer

@@ -14,6 +14,8 @@ whole and a task that is repeated leaves no second copy.
 from __future__ import annotations
 
 import json
+import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -31,9 +33,22 @@ TASK_BYTES = 1 << 26
 # Bits between two stored counts of ones.
 COUNT_EVERY = 512
 # Characters of text and number of new words tokenised at a time, which bounds a task's memory.
-CHUNK, NEW_WORDS = 1 << 20, 1 << 13
+CHUNK, NEW_WORDS = 1 << 21, 1 << 13
 # Memory for the ids of words already seen, and what a word takes there beside its characters.
 KNOWN_BYTES, WORD_BYTES = 1 << 27, 200
+# Words of Latin letters only, which the tokenizer does not split.
+PLAIN = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+# How byte-level vocabularies spell bytes: those without a visible character of their own take one from 256 on.
+SPELT = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+SPACE = chr(SPELT[32])
+# Kinds of bytes: parts of wider characters, letters, white space (with other controls) and the rest.
+WIDE, LETTER, WHITE, OTHER = range(4)
+KINDS = np.array([WIDE if b > 127 else LETTER if chr(b).isalpha() else WHITE if b <= 32 else OTHER for b in range(256)],
+                 dtype=np.uint8)
+# White space beyond ASCII, as the number that its UTF-8 bytes form.
+WIDE_WHITE = [int.from_bytes(chr(c).encode()) for c in range(128, 0x3001) if chr(c).isspace()]
+# Ids split by a bit at a time, which fit the processor's cache.
+SPLIT = 1 << 15
 # Places looked up together in a wavelet matrix.
 LOOKUPS = 1 << 14
 
@@ -59,7 +74,8 @@ class WaveletMatrix:
             inside = np.bitwise_count(plane.reshape(-1, COUNT_EVERY // 8)).sum(axis=1, dtype=np.uint32)
             planes.append(plane)
             counts.append(np.concatenate(([0], np.cumsum(inside))).astype("<u4"))
-            ids = np.concatenate((ids[~ones], ids[ones]))
+            ids = np.concatenate([ids[i:i + SPLIT].take(np.flatnonzero(ones[i:i + SPLIT] == bit), mode="clip")
+                                  for bit in (False, True) for i in range(0, max(len(ids), 1), SPLIT)])
             zeros.append(len(ids) - int(counts[-1][-1]))
         return cls(len(ids), zeros, planes, counts)
 
@@ -127,8 +143,8 @@ class WaveletMatrix:
         for shift, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             ones = np.unpackbits(plane, count=self.size).astype(bool)
             before = np.empty_like(ids)
-            before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | ids.dtype.type(1 << shift)
+            before[np.flatnonzero(~ones)] = ids[:zeros]
+            before[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << shift)
             ids = before
         return ids.astype("<u4")
 
@@ -153,34 +169,70 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.by_word, self.known, self.held = splits_at_spaces(self.tokenizer), {}, 0
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for i in range(0, len(texts), NEW_WORDS)
                 for e in self.tokenizer.encode_batch_fast(texts[i:i + NEW_WORDS], add_special_tokens=False)]
 
-    def _words(self, text: str) -> list[str]:
-        """Parts of a text that begin with a lone space; other white space stays inside a part."""
-        first, *others = text.split(" ")
-        words = [first]
-        for word in others:
-            # A space next to other white space is not a word's own.
-            if word and words[-1] and not word[0].isspace() and not words[-1][-1].isspace():
-                words.append(" " + word)
-            else:
-                words[-1] += " " + word
-        return words
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words not seen before; plain ones need no splitting and go to the model at once."""
+        plain, others = [], []
+        for word in words:
+            (plain if PLAIN.fullmatch(word) else others).append(word)
+        tokenize = self.tokenizer.model.tokenize
+        for word in plain:
+            spelling = word.decode("latin-1")
+            ids = [t.id for t in tokenize(spelling.replace(" ", SPACE) if word.isascii() else spelling.translate(SPELT))]
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self.known.update(zip(others, self._encode([w.decode() for w in others])))
+        self.held += sum(map(len, words)) + WORD_BYTES * len(words)
+
+    def _borders(self, texts: list[str], chars: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where words start among the bytes of all texts.
+
+        The tokenizer always splits between a letter and another ASCII character, and before a
+        space that follows no white space.  A text with one of its special tokens stays whole.
+        """
+        cut = np.zeros(len(chars), dtype=bool)
+        kind = KINDS[chars]
+        cut[1:] = (kind[:-1] == LETTER) & (kind[1:] > LETTER)
+        spaces = np.flatnonzero(chars == 32)
+        spaces = spaces[(spaces > 2) & (kind[spaces - 1] != WHITE)]
+        wide = spaces[chars[spaces - 1] > 127]
+        last = [chars[wide - i].astype(np.int32) << 8 * (i - 1) for i in (1, 2, 3)]
+        cut[spaces] = True
+        cut[wide[np.isin(last[0] | last[1], WIDE_WHITE) | np.isin(last[0] | last[1] | last[2], WIDE_WHITE)]] = False
+        for i, text in enumerate(texts):
+            if any(mark in text for mark in self.marks):
+                cut[starts[i]:starts[i + 1]] = False
+        cut[starts[:-1][np.diff(starts) > 0]] = True
+        return np.append(np.flatnonzero(cut), len(chars))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
-        parts = [self._words(t) for t in texts]
+        spelt = [t.encode() for t in texts]
+        starts = np.concatenate(([0], np.cumsum([len(t) for t in spelt], dtype=np.int64)))
+        if not starts[-1]:
+            return [b""] * len(texts)
+        joined = b"".join(spelt)
+        borders = self._borders(texts, np.frombuffer(joined, dtype=np.uint8), starts)
+        words = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1,
+                                      [None, pa.py_buffer(borders), pa.py_buffer(joined)]).dictionary_encode()
         if self.held > KNOWN_BYTES:
             self.known.clear()
             self.held = 0
-        new = list(set().union(*parts).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        self.held += sum(map(len, new)) + WORD_BYTES * len(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        distinct = _values(words.dictionary, np.arange(len(words.dictionary) + 1))
+        self._learn([w for w in distinct if w not in self.known])
+        found = [self.known[w] for w in distinct]
+        return _values(pa.array(found, pa.large_binary()).take(words.indices), np.searchsorted(borders, starts))
+
+
+def _values(rows: pa.LargeBinaryArray, borders: np.ndarray) -> list[bytes]:
+    """The joined bytes of the rows between each two borders."""
+    joined, ends = rows.buffers()[2].to_pybytes(), np.frombuffer(rows.buffers()[1], dtype=np.int64)[borders].tolist()
+    return [joined[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
