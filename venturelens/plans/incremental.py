@@ -116,7 +116,7 @@ def track_stories(headlines: DataFrame, state: str) -> DataFrame:
             calls.add(sim.word_frequencies(titles), "words")
         keys = calls.add(sim.meeting_keys(titles, words.select("word", "df")), "keys")
         stored = calls.added("keys", MEETING_KEYS).drop("call")
-        pairs = sim.near_pairs(keys, keys).unionByName(sim.near_pairs(keys, stored)).unionByName(sim.near_pairs(stored, keys))
+        pairs = sim.near_pairs(keys, keys.unionByName(stored)).unionByName(sim.near_pairs(stored, keys))
         stories = before.unionByName(titles.select("title", F.col("title").alias("story")))
         ends = [stories.select(F.col("title").alias(f"title_{e}"), F.col("story").alias(n)) for e, n in (("a", "src"), ("b", "dst"))]
         links = pairs.join(ends[0], "title_a").join(ends[1], "title_b").select("src", "dst").filter("src != dst").distinct()
